@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cytospark.functions.distance import (
+    MAX_DISTANCE,
     UNASSIGNED,
     center_lookup,
     distance_sql,
@@ -313,7 +314,8 @@ def kmeans_many(
 def assign_with_sizes(points: DataFrame, centers: Centers, sizes: dict[int, int], dimension: int, features: str = "features") -> DataFrame:
     """Assignment plus the winner's stored size (-1 when unassigned)."""
     assigned = assign_nearest(points, centers, dimension, features)
-    return assigned.withColumn("model_size", center_lookup(F.col("cluster_id"), sizes, -1, "bigint"))
+    size = F.when(F.col("distance") < F.lit(MAX_DISTANCE), center_lookup(F.col("cluster_id"), sizes, -1, "bigint"))
+    return assigned.withColumn("model_size", F.coalesce(size, F.lit(-1).cast("bigint")))
 
 
 def centers_from_frame(model: DataFrame) -> tuple[Centers, dict[int, int]]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cytospark.functions.distance import MAX_DISTANCE
 from cytospark.operators.clustering import assign_with_sizes
 from cytospark.operators.ranking import group_row_number
 from cytospark.schema import DEFAULT_KEEP
@@ -32,7 +33,7 @@ def rank_by_distance(scored: DataFrame, id_col: str) -> DataFrame:
     """Assigned points numbered within their cluster from 1 by distance, then id.
 
     Persisted; unpersist when done."""
-    assigned = scored.filter(F.col("cluster_id") != -1)
+    assigned = scored.filter(F.col("distance") < F.lit(MAX_DISTANCE))
     return group_row_number(assigned, ["cluster_id"], [F.col("distance").asc(), F.col(id_col).asc()], name="rank")
 
 

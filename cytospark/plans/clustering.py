@@ -22,6 +22,7 @@ from cytospark.schema import (
     check_clustering,
     panel_problem,
 )
+from cytospark.plans import reference_parts as _ref
 from cytospark.session import run_path
 from cytospark.sources import sinks, tables
 from cytospark.sources.models import load_named_model
@@ -247,3 +248,75 @@ def compare_models(spark: SparkSession, folder: str, model_a: str = "pilot_defau
     return matched.select(
         "cluster_a", "size_a", F.col("cluster_id").alias("cluster_b"), F.col("model_size").alias("size_b"), "distance"
     )
+
+
+def kmeans_per_sample(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Seeded k-means within every sample, all samples iterating together."""
+    from cytospark.operators.grouped_kmeans import grouped_kmeans
+
+    points = default_points(spark, folder, keep=["sample"])
+    result = grouped_kmeans(points, "sample", k, DEFAULT_ITERATIONS, DEFAULT_SEED, "event_id", 3)
+    return result.select("sample", "cluster_id", "size", "center")
+
+
+def sampled_kmeans(spark: SparkSession, folder: str, fraction: float = 0.1, sample_seed: int = 7) -> DataFrame:
+    """k-means fitted on a seeded Bernoulli sample of the points, then every
+    point assigned to the fitted centres; sizes and means over all points."""
+    points = default_points(spark, folder)
+    fitted = km.kmeans(points.sample(fraction=fraction, seed=sample_seed), DEFAULT_K, DEFAULT_ITERATIONS, DEFAULT_SEED, "event_id", dimension=3)
+    return km.lloyd_step(points, fitted.run.centers, 3)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests
+# ---------------------------------------------------------------------------
+
+MASK_FEATURES_SQL = f"SELECT event_id, f AS features FROM ({_ref.POINTS})"
+
+INITIAL_CENTERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY md5('42:' || CAST(event_id AS VARCHAR)), event_id) - 1 AS INTEGER) AS cluster_id,
+       event_id, f AS center
+FROM ({_ref.POINTS}) QUALIFY cluster_id < 10
+"""
+
+KMEANS_CLUSTERS_SQL = _ref.kmeans(_ref.DEFAULT_POINTS_KEYED, 10, 10)
+
+KMEANS_ALL_MARKERS_SQL = _ref.kmeans(
+    f"""SELECT row_number() OVER () AS pid, event_id AS key, [{', '.join(_ref.MARKERS)}] AS f FROM measurements
+        WHERE {_ref.VALID} AND {' AND '.join(m + ' IS NOT NULL' for m in _ref.MARKERS)}""",
+    12, 10, dim=14,
+)
+
+LLOYD_ITERATE_SQL = _ref.kmeans(_ref.DEFAULT_POINTS_KEYED, 10, 10, summary=False)
+
+_FACILITY = _ref.model("facility_default_k10")
+
+ASSIGN_NEAREST_SQL = f"""
+WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_FACILITY})
+SELECT event_id, cluster_id FROM ({_ref.assigned('pts', 'm')})
+"""
+
+CENTER_DISTANCES_SQL = f"""
+WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_FACILITY})
+SELECT p.event_id, m.cluster_id, {_ref.distance('p.f', 'm.center')} AS distance FROM pts p, m
+"""
+
+CLUSTER_SUMS_SQL = f"""
+WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_FACILITY})
+SELECT cluster_id, count(*) AS n, [sum(f[1]), sum(f[2]), sum(f[3])] AS sums FROM ({_ref.assigned('pts', 'm')}) GROUP BY cluster_id
+"""
+
+LLOYD_STEP_SQL = f"""
+WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_FACILITY})
+SELECT cluster_id, count(*) AS size, [sum(f[1]) / count(*), sum(f[2]) / count(*), sum(f[3]) / count(*)] AS center
+FROM ({_ref.assigned('pts', 'm')}) GROUP BY cluster_id
+"""
+
+COMPARE_MODELS_SQL = f"""
+WITH a AS ({_ref.model('pilot_default_k10')}), b AS ({_ref.model('facility_default_k10')})
+SELECT a.cluster_id AS cluster_a, a.size AS size_a, b.cluster_id AS cluster_b, b.size AS size_b,
+       {_ref.distance('a.center', 'b.center')} AS distance
+FROM a, b
+WHERE NOT list_bool_or(list_transform(a.center, lambda x: isnan(x))) AND NOT list_bool_or(list_transform(b.center, lambda x: isnan(x)))
+QUALIFY row_number() OVER (PARTITION BY a.cluster_id ORDER BY distance, b.cluster_id) = 1
+"""

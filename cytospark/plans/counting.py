@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytospark.operators import attribution as attr
+from cytospark.plans import reference_parts as _ref
 from cytospark.session import run_path
 from cytospark.sources import sinks, tables
 
@@ -127,3 +128,64 @@ def researcher_name_variants(spark: SparkSession, folder: str) -> DataFrame:
         .filter(F.col("_variants") >= 2)
         .select("normalized_name", F.col("researcher").alias("spelling"), "n_tokens")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests
+# ---------------------------------------------------------------------------
+
+_VALID_PER_SAMPLE = f"SELECT sample, count(*) AS n_valid FROM measurements WHERE {_ref.VALID} GROUP BY sample"
+
+RESEARCHER_COUNTS_SQL = f"""
+WITH tokens AS ({_ref.TOKENS}), valid AS ({_VALID_PER_SAMPLE})
+SELECT researcher, CAST(sum(n_valid) AS BIGINT) AS n_measurements
+FROM tokens JOIN valid USING (sample)
+GROUP BY researcher
+ORDER BY n_measurements DESC, researcher
+"""
+
+PREVIEW_COUNTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_measurements DESC, researcher) AS INTEGER) AS position, researcher, n_measurements
+FROM ({RESEARCHER_COUNTS_SQL}) ORDER BY position LIMIT 100
+"""
+
+COUNTS_TSV_LINES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_measurements DESC, researcher) AS INTEGER) AS line_no,
+       researcher || chr(9) || CAST(n_measurements AS VARCHAR) AS line
+FROM ({RESEARCHER_COUNTS_SQL})
+"""
+
+RESEARCHER_TOKENS_SQL = f"SELECT sample, CAST(position AS INTEGER) AS position, researcher FROM ({_ref.TOKENS})"
+
+RESEARCHER_SAMPLE_COUNTS_SQL = f"""
+WITH tokens AS ({_ref.TOKENS}), valid AS ({_VALID_PER_SAMPLE})
+SELECT researcher, sample, CAST(sum(n_valid) AS BIGINT) AS n_measurements
+FROM tokens JOIN valid USING (sample) GROUP BY researcher, sample
+"""
+
+RESEARCHER_COUNTS_BY_INSTRUMENT_SQL = f"""
+WITH tokens AS ({_ref.TOKENS}), valid AS ({_VALID_PER_SAMPLE})
+SELECT researcher, instrument, CAST(sum(n_valid) AS BIGINT) AS n_measurements
+FROM tokens JOIN valid USING (sample) GROUP BY researcher, instrument
+"""
+
+RESEARCHER_COUNTS_BY_MONTH_SQL = f"""
+WITH tokens AS ({_ref.TOKENS}),
+valid AS (SELECT sample, CAST(date_trunc('month', acquired_at) AS DATE) AS month, count(*) AS n_valid
+          FROM measurements WHERE {_ref.VALID} GROUP BY ALL)
+SELECT researcher, month, CAST(sum(n_valid) AS BIGINT) AS n_measurements
+FROM tokens JOIN valid USING (sample) GROUP BY researcher, month
+"""
+
+TOP_SAMPLES_PER_RESEARCHER_SQL = f"""
+WITH owners AS (SELECT DISTINCT sample, researcher FROM ({_ref.TOKENS})), valid AS ({_VALID_PER_SAMPLE})
+SELECT researcher, CAST(row_number() OVER (PARTITION BY researcher ORDER BY n_valid DESC, sample) AS INTEGER) AS rank,
+       sample, n_valid
+FROM owners JOIN valid USING (sample)
+QUALIFY rank <= 3
+"""
+
+APPROX_DISTINCT_SAMPLES_EXACT_SQL = f"""
+WITH owners AS (SELECT DISTINCT sample, researcher FROM ({_ref.TOKENS})), valid AS ({_VALID_PER_SAMPLE})
+SELECT researcher, count(DISTINCT sample) AS n_samples FROM owners JOIN valid USING (sample) GROUP BY researcher
+"""

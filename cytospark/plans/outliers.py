@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cytospark.functions.distance import MAX_DISTANCE
 from cytospark.operators import clustering as km
 from cytospark.operators import outliers as ol
 from cytospark.operators import stats
@@ -23,6 +24,7 @@ from cytospark.schema import (
     MARKERS,
     check_clustering,
 )
+from cytospark.plans import reference_parts as _ref
 from cytospark.session import run_path
 from cytospark.sources import sinks, tables
 from cytospark.sources.models import Model, collect_model, load_named_model, read_model_text
@@ -143,7 +145,7 @@ def outlier_counts_per_sample(spark: SparkSession, folder: str, model_name: str
 def cluster_sse(spark: SparkSession, folder: str, model_name: str = FACILITY_MODEL) -> DataFrame:
     """Fit of a saved model on the current data, per cluster."""
     model, points = _bench_points(spark, folder, model_name)
-    assigned = km.assign_nearest(points, model.as_pairs(), 3).filter(F.col("cluster_id") != -1)
+    assigned = km.assign_nearest(points, model.as_pairs(), 3).filter(F.col("distance") < F.lit(MAX_DISTANCE))
     return assigned.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("distance") * F.col("distance")).alias("sse"),
@@ -200,3 +202,82 @@ def predict_clusters_new_files(spark: SparkSession, folder: str, since: str = SE
     out = run_path(spark, "labels")
     labelled.write.mode("append").parquet(out)
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests
+# ---------------------------------------------------------------------------
+
+_BENCH = _ref.model(BENCH_MODEL)
+_FACILITY = _ref.model(FACILITY_MODEL)
+
+_SCORED_BENCH = f"""
+  SELECT a.*, CASE WHEN a.distance < {_ref.MAX_DOUBLE} THEN m.size ELSE -1 END AS model_size
+  FROM ({_ref.assigned('pts', 'm')}) a LEFT JOIN m USING (cluster_id)
+"""
+
+_RANKED_BENCH = f"""
+  SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY distance, event_id) AS rank
+  FROM ({_SCORED_BENCH}) WHERE distance < {_ref.MAX_DOUBLE}
+"""
+
+SCORE_POINTS_SQL = f"""
+WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_BENCH})
+SELECT event_id, cluster_id, distance, model_size FROM ({_SCORED_BENCH})
+"""
+
+RANK_BY_DISTANCE_SQL = f"""
+WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_BENCH})
+SELECT cluster_id, event_id, distance, rank, model_size FROM ({_RANKED_BENCH})
+"""
+
+TRIM_OUTLIERS_SQL = f"""
+WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_BENCH})
+SELECT event_id, cluster_id, distance FROM ({_RANKED_BENCH}) WHERE rank < model_size * CAST(0.9 AS DOUBLE)
+"""
+
+OUTLIER_COUNTS_PER_SAMPLE_SQL = f"""
+WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_BENCH}),
+scored AS ({_SCORED_BENCH}),
+kept AS (SELECT pid FROM ({_RANKED_BENCH}) WHERE rank < model_size * CAST(0.9 AS DOUBLE))
+SELECT sample, count(*) AS n_points, count(kept.pid) AS n_kept, count(*) - count(kept.pid) AS n_trimmed
+FROM scored LEFT JOIN kept USING (pid) GROUP BY sample
+"""
+
+_SURVIVORS = f"""
+  WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_BENCH})
+  SELECT row_number() OVER () AS pid, event_id AS key, f FROM ({_RANKED_BENCH}) WHERE rank < model_size * CAST(0.9 AS DOUBLE)
+"""
+
+RECLUSTER_WITHOUT_OUTLIERS_SQL = _ref.kmeans(_SURVIVORS, 10, 10)
+
+CLUSTER_SSE_SQL = f"""
+WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_FACILITY})
+SELECT cluster_id, count(*) AS n, sum(distance * distance) AS sse, avg(distance) AS mean_distance, max(distance) AS max_distance
+FROM ({_ref.assigned('pts', 'm')}) WHERE distance < {_ref.MAX_DOUBLE} GROUP BY cluster_id
+"""
+
+CLUSTER_ABUNDANCE_PER_SAMPLE_SQL = f"""
+WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_FACILITY})
+SELECT sample, cluster_id, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY sample) AS fraction
+FROM ({_ref.assigned('pts', 'm')}) GROUP BY sample, cluster_id
+"""
+
+CLUSTER_ABUNDANCE_BY_KIND_SQL = f"""
+WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_FACILITY}),
+kinds AS (SELECT DISTINCT sample, lower(regexp_replace(kind, '^\\s+|\\s+$', '', 'g')) AS kind FROM experiments WHERE kind IS NOT NULL)
+SELECT kinds.kind, a.cluster_id, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY kinds.kind) AS fraction
+FROM ({_ref.assigned('pts', 'm')}) a LEFT JOIN kinds USING (sample) GROUP BY kinds.kind, a.cluster_id
+"""
+
+CLUSTER_MARKER_MEDIANS_SQL = f"""
+WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_FACILITY})
+SELECT cluster_id, marker, count(*) AS n, median(value) AS median
+FROM ({_ref.long_markers(_ref.assigned('pts', 'm'), 'cluster_id')}) GROUP BY cluster_id, marker
+"""
+
+PREDICTED_CLUSTERS_SQL = f"""
+WITH pts AS MATERIALIZED ({_ref.POINTS.replace('WHERE', "WHERE received_at >= TIMESTAMP '2026-07-01 00:00:00' AND", 1)}),
+m AS MATERIALIZED ({_FACILITY})
+SELECT event_id, sample, cluster_id, distance FROM ({_ref.assigned('pts', 'm')})
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cytospark.operators import quality as q
 from cytospark.operators import stats
 from cytospark.operators.measurements import gate_valid as gate
+from cytospark.plans import reference_parts as _ref
 from cytospark.session import run_path
 from cytospark.sources import tables
 
@@ -91,3 +92,76 @@ def approx_heavy_samples(spark: SparkSession, folder: str, threshold: float = 0.
     return per_sample.filter(F.col("n_valid") >= F.lit(total * threshold)).select(
         "sample", "n_valid", (F.col("n_valid") / F.lit(float(total) if total else None)).alias("share")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests
+# ---------------------------------------------------------------------------
+
+GATE_VALID_SQL = _ref.VALID_ROWS
+
+VALID_COUNTS_PER_SAMPLE_SQL = f"""
+SELECT sample, count(*) AS n_rows, count(*) FILTER (WHERE {_ref.VALID}) AS n_valid FROM measurements GROUP BY sample
+"""
+
+ORPHAN_SAMPLES_SQL = f"""
+SELECT sample, count(*) AS n_rows, count(*) FILTER (WHERE {_ref.VALID}) AS n_valid
+FROM measurements WHERE sample NOT IN (SELECT sample FROM experiments) GROUP BY sample
+"""
+
+EXPERIMENTS_WITHOUT_MEASUREMENTS_SQL = """
+SELECT sample, count(*) AS n_experiment_rows FROM experiments
+WHERE sample NOT IN (SELECT sample FROM measurements) GROUP BY sample
+"""
+
+DEDUPED_MEASUREMENTS_SQL = "SELECT DISTINCT * FROM measurements"
+
+DUPLICATE_EXPERIMENT_ROWS_SQL = """
+SELECT sample, date, experiment, day, subject, kind, instrument, researchers, count(*) AS n_copies
+FROM experiments GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LATE_FILES_SQL = """
+SELECT source_file, any_value(sample) AS sample, min(acquired_at) AS first_acquired_at, max(received_at) AS received_at,
+       CAST(epoch_us(max(received_at)) - epoch_us(min(acquired_at)) AS DOUBLE) / 3.6e9 AS delay_hours
+FROM measurements GROUP BY source_file
+HAVING min(acquired_at) IS NOT NULL AND delay_hours > 24
+"""
+
+GATE_FRACTION_BY_DAY_SQL = f"""
+SELECT CAST(acquired_at AS DATE) AS day, count(*) AS n_rows, count(*) FILTER (WHERE {_ref.VALID}) AS n_valid,
+       count(*) FILTER (WHERE {_ref.VALID}) / count(*) AS valid_fraction
+FROM measurements GROUP BY 1
+"""
+
+SCATTER_DENSITY_GRID_SQL = f"""
+SELECT CAST(floor(fsc_a / 5000) AS INTEGER) AS fsc_bin, CAST(floor(ssc_a / 5000) AS INTEGER) AS ssc_bin, count(*) AS n
+FROM measurements WHERE {_ref.VALID} GROUP BY ALL
+"""
+
+_MARKERS_LONG = _ref.long_markers(_ref.VALID_ROWS, "sample")
+
+SAMPLE_MARKER_STATS_SQL = f"""
+SELECT sample, marker, count(*) AS n, avg(value) AS mean, stddev_samp(value) AS stddev, min(value) AS min, max(value) AS max
+FROM ({_MARKERS_LONG}) GROUP BY sample, marker
+"""
+
+MEDIAN_MARKER_PER_SAMPLE_SQL = f"""
+SELECT sample, marker, count(*) AS n, median(value) AS median FROM ({_MARKERS_LONG}) GROUP BY sample, marker
+"""
+
+MARKER_HISTOGRAM_SQL = f"""
+SELECT marker, CAST(floor(asinh(value / 150.0) / 0.25) AS INTEGER) AS bin, count(*) AS n
+FROM ({_ref.long_markers(_ref.VALID_ROWS, "1 AS one")}) GROUP BY ALL
+"""
+
+GATE_REPORT_PER_FILE_SQL = f"""
+SELECT source_file, count(*) AS n_rows, count(DISTINCT event_id) AS n_events,
+       count(*) FILTER (WHERE {_ref.VALID}) AS n_valid,
+       count(*) FILTER (WHERE fsc_a IS NULL OR ssc_a IS NULL) AS n_null_scatter,
+       count(*) FILTER (WHERE fsc_a IS NOT NULL AND ssc_a IS NOT NULL AND NOT ({_ref.VALID})) AS n_out_of_range,
+       count(*) FILTER (WHERE {' OR '.join(m + ' IS NULL' for m in _ref.MARKERS)}) AS n_null_marker,
+       count(*) FILTER (WHERE {' OR '.join('coalesce(isnan(' + m + '), false)' for m in _ref.MARKERS)}) AS n_nan_marker,
+       max(received_at) AS received_at
+FROM measurements GROUP BY source_file
+"""

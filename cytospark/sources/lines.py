@@ -14,6 +14,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def text_source(spark: SparkSession, path: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
+    """Spark's text source split on ``\\n`` only, with the file path and the
+    start of the split each line came from."""
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", str(recursive).lower())
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return with_source_columns(reader.text(path))
+
+
+def with_source_columns(raw: DataFrame) -> DataFrame:
+    """(file_name, _block, line) from a text source's rows and hidden metadata."""
+    return raw.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_text_lines(
     spark: SparkSession,
     path: str,
@@ -26,26 +44,17 @@ def read_text_lines(
     so that callers can strip exactly one. A trailing newline at the end of a
     file does not make an extra empty line.
     """
-    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", str(recursive).lower())
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(path)
-    return number_lines(raw)
+    return number_lines(text_source(spark, path, glob, recursive))
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
-    """Add file names and line numbers to the output of the text source.
+    """Add line numbers to (file_name, _block, line) rows.
 
-    ``raw`` must come straight from ``spark.read.text`` (or a streaming
+    ``raw`` must come straight from the text source (or a streaming
     micro-batch of it), with no shuffle in between, so that rows are still in
     file order within each partition.
     """
-    tagged = raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
+    tagged = raw.withColumn("_pos", F.monotonically_increasing_id())
     splits = tagged.groupBy("file_name", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
