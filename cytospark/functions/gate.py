@@ -16,10 +16,9 @@ def valid_scatter(
 ) -> Column:
     """True when both scatter values are non-null and within [low, high].
 
-    Null scatter values give false rather than null, so the expression can be
-    summed or negated safely.
+    A null scatter value gives null, which a filter treats as false; the plain
+    range test lets Catalyst push the predicate into the Parquet scan.
     """
     fsc = F.col(fsc) if isinstance(fsc, str) else fsc
     ssc = F.col(ssc) if isinstance(ssc, str) else ssc
-    inside = fsc.between(low, high) & ssc.between(low, high)
-    return F.coalesce(inside, F.lit(False))
+    return fsc.between(low, high) & ssc.between(low, high)

@@ -320,3 +320,8 @@ FROM a, b
 WHERE NOT list_bool_or(list_transform(a.center, lambda x: isnan(x))) AND NOT list_bool_or(list_transform(b.center, lambda x: isnan(x)))
 QUALIFY row_number() OVER (PARTITION BY a.cluster_id ORDER BY distance, b.cluster_id) = 1
 """
+
+CLUSTER_COUNTS_SQL = f"""
+WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_FACILITY})
+SELECT cluster_id, count(*) AS n FROM ({_ref.assigned('pts', 'm')}) GROUP BY cluster_id
+"""

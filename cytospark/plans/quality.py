@@ -165,3 +165,9 @@ SELECT source_file, count(*) AS n_rows, count(DISTINCT event_id) AS n_events,
        max(received_at) AS received_at
 FROM measurements GROUP BY source_file
 """
+
+INVALID_RATE_PER_FILE_SQL = f"""
+SELECT source_file, count(*) AS n_rows, count(*) FILTER (WHERE {_ref.VALID}) AS n_valid,
+       (count(*) - count(*) FILTER (WHERE {_ref.VALID})) / count(*) AS invalid_fraction
+FROM measurements GROUP BY source_file
+"""
