@@ -35,12 +35,11 @@ def initial_group_centers(points: DataFrame, group: str, k: int, seed: int, id_c
     return ranked.select(group, (F.col("_rn") - 1).cast("int").alias("cluster_id"), F.col("features").alias("center"))
 
 
-def _assign(points: DataFrame, centers: DataFrame, group: str, dimension: int) -> DataFrame:
+def _assign(points: DataFrame, centers: DataFrame, group: str, dimension: int, broadcast: bool) -> DataFrame:
     packed = centers.groupBy(group).agg(
         F.array_sort(F.collect_list(F.struct("cluster_id", "center"))).alias("_centers")
     )
-    n_rows = centers.count()
-    if n_rows <= BROADCAST_CENTER_ROWS:
+    if broadcast:
         packed = F.broadcast(packed)
     joined = points.join(packed, group, "left")
     sq = " + ".join(f"((features[{j}] - c.center[{j}]) * (features[{j}] - c.center[{j}]))" for j in range(dimension))
@@ -69,9 +68,12 @@ def grouped_kmeans(
     pts = points.select(group, id_col, "features").persist()
     try:
         centers = initial_group_centers(pts, group, k, seed, id_col).checkpoint(eager=True)
+        # centres never outnumber their first draw (a group has at most k,
+        # plus an unassigned cluster), so one count bounds every step
+        broadcast = centers.count() * 2 <= BROADCAST_CENTER_ROWS
         for _ in range(iterations):
-            step = _update(_assign(pts, centers, group, dimension), group, dimension)
+            step = _update(_assign(pts, centers, group, dimension, broadcast), group, dimension)
             centers = step.select(group, "cluster_id", "center").checkpoint(eager=True)
-        return _update(_assign(pts, centers, group, dimension), group, dimension).checkpoint(eager=True)
+        return _update(_assign(pts, centers, group, dimension, broadcast), group, dimension).checkpoint(eager=True)
     finally:
         pts.unpersist()

@@ -181,8 +181,9 @@ FROM ({_fields('measurement_lines')}) WHERE f[1] IS DISTINCT FROM 'sample' AND l
 
 INGEST_EXPERIMENT_FILES_SQL = f"""
 SELECT file_name, line_no, {', '.join(f"nullif(f[{i + 1}], '') AS {c}" for i, c in enumerate(['sample', 'date', 'experiment', 'day', 'subject', 'kind', 'instrument', 'researchers']))}
-FROM ({_fields('experiment_lines')})
-WHERE regexp_replace(line, '\\r$', '') <> 'sample,date,experiment,day,subject,kind,instrument,researchers' AND len(f) = 8
+FROM (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text, string_split(regexp_replace(line, '\\r$', ''), ',') AS f
+      FROM experiment_lines)
+WHERE text <> 'sample,date,experiment,day,subject,kind,instrument,researchers' AND len(f) = 8
 """
 
 KMEANS_FROM_CSV_SQL = _ref.kmeans(
