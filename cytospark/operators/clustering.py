@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cytospark.session import session_conf
+
 from cytospark.functions.distance import (
     MAX_DISTANCE,
     UNASSIGNED,
@@ -202,7 +204,10 @@ def lloyd_pass(
         F.expr(f"SUM(CASE WHEN cluster <> {UNASSIGNED} THEN dist * dist END)").alias("sse"),
         *[F.expr(f"SUM(`{features}`[{j}])").alias(f"s{j}") for j in range(dimension)],
     )
-    rows = grouped.collect()
+    # The step's shuffle carries a few partial rows per task, so adaptive
+    # re-planning has nothing to coalesce or split; it only adds latency.
+    with session_conf(points.sparkSession, spark__sql__adaptive__enabled="false"):
+        rows = grouped.collect()
     out: dict[Hashable, PassResult] = {key: PassResult({}, {}, 0.0) for key in keys}
     for r in rows:
         res = out[keys[r["run"]]]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cytospark.functions.distance import MAX_DISTANCE_SQL
 from cytospark.operators.clustering import draw_key
+from cytospark.session import session_conf
 
 # Centre rows up to which the packed centre table is broadcast.
 BROADCAST_CENTER_ROWS = 200_000
@@ -71,9 +72,14 @@ def grouped_kmeans(
         # centres never outnumber their first draw (a group has at most k,
         # plus an unassigned cluster), so one count bounds every step
         broadcast = centers.count() * 2 <= BROADCAST_CENTER_ROWS
-        for _ in range(iterations):
-            step = _update(_assign(pts, centers, group, dimension, broadcast), group, dimension)
-            centers = step.select(group, "cluster_id", "center").checkpoint(eager=True)
-        return _update(_assign(pts, centers, group, dimension, broadcast), group, dimension).checkpoint(eager=True)
+        # With a broadcast centre table the only shuffle carries partial sums;
+        # with a shuffled join, adaptive execution stays on to split the
+        # partitions of oversized groups.
+        adaptive = "false" if broadcast else "true"
+        with session_conf(points.sparkSession, spark__sql__adaptive__enabled=adaptive):
+            for _ in range(iterations):
+                step = _update(_assign(pts, centers, group, dimension, broadcast), group, dimension)
+                centers = step.select(group, "cluster_id", "center").checkpoint(eager=True)
+            return _update(_assign(pts, centers, group, dimension, broadcast), group, dimension).checkpoint(eager=True)
     finally:
         pts.unpersist()

@@ -51,9 +51,9 @@ def run_cluster_job(
     With ``output`` the model is written as ``cluster_id<TAB>size<TAB>v1...``
     lines ordered by id (replacing earlier output); without it the first 100
     rows are shown."""
-    check_clustering(mask, k, iterations)
+    channels = check_clustering(mask, k, iterations)
     points = to_points(measurements, mask)
-    model = km.kmeans(points, k, iterations, seed, "event_id").model
+    model = km.kmeans(points, k, iterations, seed, "event_id", dimension=len(channels)).model
     if output:
         sinks.write_model_tsv(model, output)
     else:
@@ -123,13 +123,13 @@ def _trace_rows(trace):
 
 def kmeans_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Centres and total squared error after every step of the default job."""
-    run = km.kmeans(default_points(spark, folder), DEFAULT_K, DEFAULT_ITERATIONS, DEFAULT_SEED, "event_id").run
+    run = km.kmeans(default_points(spark, folder), DEFAULT_K, DEFAULT_ITERATIONS, DEFAULT_SEED, "event_id", dimension=3).run
     return spark.createDataFrame(_trace_rows(run.trace), "step int, cluster_id int, center array<double>, step_sse double")
 
 
 def kmeans_until_stable(spark: SparkSession, folder: str, max_steps: int = 100) -> DataFrame:
     """The default job run until a step leaves the centres unchanged."""
-    res = km.kmeans(default_points(spark, folder), DEFAULT_K, max_steps, DEFAULT_SEED, "event_id", until_stable=True)
+    res = km.kmeans(default_points(spark, folder), DEFAULT_K, max_steps, DEFAULT_SEED, "event_id", dimension=3, until_stable=True)
     return res.model.withColumn("steps", F.lit(res.run.steps).cast("int"))
 
 

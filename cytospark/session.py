@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +60,20 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
 def run_path(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of a job, under the shared folder."""
     return shared_path(spark, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def session_conf(spark: SparkSession, **settings: str):
+    """Set SQL options for the queries run inside the block, then restore them."""
+    keys = {k.replace("__", "."): v for k, v in settings.items()}
+    previous = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

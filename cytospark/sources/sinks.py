@@ -20,9 +20,12 @@ def counts_lines(counts: DataFrame, name: str = "researcher", count: str = "n_me
 
 
 def model_lines(model: DataFrame) -> DataFrame:
-    """``cluster_id<TAB>size<TAB>v1...<TAB>vd`` text per cluster, by id."""
+    """``cluster_id<TAB>size<TAB>v1...<TAB>vd`` text per cluster, by id.
+
+    A model has at most a few dozen rows, so they are sorted inside a single
+    partition (no sampling pass for a range-partitioned sort)."""
     values = F.array_join(F.transform("center", java_double_text), "\t")
-    return model.orderBy("cluster_id").select(
+    return model.coalesce(1).sortWithinPartitions("cluster_id").select(
         F.concat_ws("\t", F.col("cluster_id").cast("string"), F.col("size").cast("string"), values).alias("value")
     )
 

@@ -23,7 +23,7 @@ from tests.fixtures import experiment_frame, measurement_frame
         (None, [""]),
         ("A;A", ["A", "A"]),
         ("\tA ; B", ["A", "B"]),
-        (" A", [" A"]),
+        ("\u00a0A", ["\u00a0A"]),  # a no-break space is not trimmed
     ],
 )
 def test_researcher_names(spark, text, names):
