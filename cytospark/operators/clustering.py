@@ -222,18 +222,21 @@ def run_lloyd(
     points: DataFrame,
     initial: dict[Hashable, Centers],
     dimension: int,
-    iterations: int,
+    iterations: int | dict[Hashable, int],
     features: str = "features",
     until_stable: bool = False,
 ) -> dict[Hashable, RunResult]:
-    """Run every k-means in ``initial`` for ``iterations`` steps (or, with
-    ``until_stable``, until a step leaves the centres unchanged, at most
-    ``iterations`` steps), then assign once more and summarise.
+    """Run every k-means in ``initial`` for ``iterations`` steps (one number,
+    or one per run; with ``until_stable``, until a step leaves the centres
+    unchanged, at most ``iterations`` steps), then assign once more and
+    summarise. Runs that are still going share each scan.
 
     ``points`` should be persisted (see ``prepare_points``).
     """
-    if iterations < 1:
-        raise ValueError(f"iterations must be at least 1, got {iterations}")
+    limits = iterations if isinstance(iterations, dict) else {key: iterations for key in initial}
+    for key, limit in limits.items():
+        if limit < 1:
+            raise ValueError(f"iterations must be at least 1, got {limit} for {key!r}")
     results = {key: RunResult(initial=list(c), centers=list(c)) for key, c in initial.items()}
     active = {key: list(c) for key, c in initial.items()}
     while active:
@@ -247,7 +250,7 @@ def run_lloyd(
             stable = until_stable and new_centers == sorted(active[key])
             run.centers = new_centers
             active[key] = new_centers
-            if run.steps >= iterations or stable:
+            if run.steps >= limits[key] or stable:
                 finished.append(key)
         for key in finished:
             del active[key]
@@ -300,11 +303,12 @@ def kmeans(
 def kmeans_many(
     points: DataFrame,
     configs: dict[Hashable, tuple[int, int]],
-    iterations: int,
+    iterations: int | dict[Hashable, int],
     id_col: str,
     features: str = "features",
 ) -> dict[Hashable, RunResult]:
-    """Several seeded runs, ``configs[key] = (k, seed)``, sharing every scan."""
+    """Several seeded runs, ``configs[key] = (k, seed)``, sharing every scan;
+    ``iterations`` is one number or one per run."""
     prepared = prepare_points(points)
     try:
         dim = vector_dimension(prepared, features)

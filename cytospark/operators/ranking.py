@@ -56,7 +56,7 @@ def group_row_number(
 
 
 def window_row_number(frame: DataFrame, by: list[str], order: list[Column], name: str = "rank") -> DataFrame:
-    """The same numbering with a plain window; the reference for tests."""
+    """The same numbering with a plain window; what tests compare against."""
     w = Window.partitionBy(*by).orderBy(*order)
     return frame.withColumn(name, F.row_number().over(w).cast("bigint"))
 

@@ -20,9 +20,13 @@ from cytospark.schema import (
     DEFAULT_SEED,
     MARKERS,
     check_clustering,
+    mask_channels,
     panel_problem,
 )
-from cytospark.plans import reference_parts as _ref
+
+# Analysis settings are read to the driver; their number is checked.
+MAX_PANELS = 1000
+from cytospark.plans import expected_sql as _ref
 from cytospark.session import run_path
 from cytospark.sources import sinks, tables
 from cytospark.sources.models import load_named_model
@@ -72,8 +76,8 @@ def kmeans_all_markers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_unseeded(spark: SparkSession, folder: str) -> DataFrame:
-    """The cluster job with a seed drawn at random for each run, as the
-    original job behaves; results differ between runs."""
+    """The cluster job with a seed drawn at random for each run, so results
+    differ between runs."""
     import secrets
 
     return run_cluster_job(tables.measurements(spark, folder), seed=secrets.randbelow(2**31), output=run_path(spark, "kmeans-unseeded"))
@@ -162,31 +166,34 @@ def run_panels(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster job for every valid analysis setting; invalid settings go
     to a rejection report (written next to the models) with a reason.
 
-    Settings that share a mask share their scans."""
-    settings = tables.panels(spark, folder).select("panel_name", "mask", "k", "iterations").collect()
+    Settings that select the same channels share their points and every
+    scan, whatever their k and number of steps."""
+    settings = tables.panels(spark, folder).select("panel_name", "mask", "k", "iterations").limit(MAX_PANELS + 1).collect()
+    if len(settings) > MAX_PANELS:
+        raise ValueError(f"more than {MAX_PANELS} panels")
     out = run_path(spark, "panels")
-    rejected, by_mask = [], {}
+    rejected, by_channels = [], {}
     for p in settings:
         problem = panel_problem(p.mask, p.k, p.iterations)
         if problem:
             rejected.append((p.panel_name, p.mask, p.k, p.iterations, problem))
         else:
-            by_mask.setdefault(p.mask, []).append(p)
+            by_channels.setdefault(tuple(mask_channels(p.mask)), []).append(p)
     spark.createDataFrame(rejected, "panel_name string, mask string, k int, iterations int, reason string").coalesce(1).write.mode(
         "overwrite"
     ).parquet(f"{out}/rejected")
     measurements = tables.measurements(spark, folder)
     models = []
-    for mask, group in by_mask.items():
-        points = to_points(measurements, mask)
-        for iterations in sorted({p.iterations for p in group}):
-            same = [p for p in group if p.iterations == iterations]
-            runs = km.kmeans_many(points, {p.panel_name: (p.k, DEFAULT_SEED) for p in same}, iterations, "event_id")
-            for p in same:
-                r = runs[p.panel_name]
-                model = km.model_frame(spark, r.summary_sizes, r.summary_means)
-                sinks.write_model_tsv(model, f"{out}/models/{p.panel_name}")
-                models.append(model.withColumn("panel_name", F.lit(p.panel_name)))
+    for channels, group in by_channels.items():
+        points = to_points(measurements, group[0].mask)
+        runs = km.kmeans_many(
+            points, {p.panel_name: (p.k, DEFAULT_SEED) for p in group}, {p.panel_name: p.iterations for p in group}, "event_id"
+        )
+        for p in group:
+            r = runs[p.panel_name]
+            model = km.model_frame(spark, r.summary_sizes, r.summary_means)
+            sinks.write_model_tsv(model, f"{out}/models/{p.panel_name}")
+            models.append(model.withColumn("panel_name", F.lit(p.panel_name)))
     if not models:
         return spark.createDataFrame([], "panel_name string, cluster_id int, size bigint, center array<double>")
     result = models[0]
@@ -268,7 +275,7 @@ def sampled_kmeans(spark: SparkSession, folder: str, fraction: float = 0.1, samp
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests
+# Expected results as SQL (DuckDB), for the tests
 # ---------------------------------------------------------------------------
 
 MASK_FEATURES_SQL = f"SELECT event_id, f AS features FROM ({_ref.POINTS})"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytospark.operators import attribution as attr
-from cytospark.plans import reference_parts as _ref
+from cytospark.plans import expected_sql as _ref
 from cytospark.session import run_path
 from cytospark.sources import sinks, tables
 
@@ -131,7 +131,7 @@ def researcher_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests
+# Expected results as SQL (DuckDB), for the tests
 # ---------------------------------------------------------------------------
 
 _VALID_PER_SAMPLE = f"SELECT sample, count(*) AS n_valid FROM measurements WHERE {_ref.VALID} GROUP BY sample"

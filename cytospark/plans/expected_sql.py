@@ -1,6 +1,6 @@
-"""Building blocks of the reference SQL (DuckDB dialect) that the jobs'
-tests compare against. Each job module states its own reference query as a
-constant built from these parts."""
+"""Building blocks of the expected-result SQL (DuckDB dialect) that the jobs'
+tests compare against. Each job module states its own expected-result query
+as a constant built from these parts."""
 
 # Researcher names per experiments row: null is empty text, only-';' text
 # gives none, trailing ';' dropped, tokens stripped of U+0000-U+0020.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cytospark.functions.gate import valid_scatter
 from cytospark.functions.names import researcher_names
 from cytospark.operators import clustering as km
-from cytospark.plans import reference_parts as _ref
+from cytospark.plans import expected_sql as _ref
 from cytospark.schema import DEFAULT_ITERATIONS, DEFAULT_K, DEFAULT_MASK, DEFAULT_SEED, check_clustering
 from cytospark.sources import csv, sinks, tables
 from cytospark.sources.lines import read_text_lines
@@ -108,7 +108,7 @@ def scan_cluster_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests, over the lines tables
+# Expected results as SQL (DuckDB), over the lines tables, for the tests
 # ---------------------------------------------------------------------------
 
 _STRIP = "regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"

@@ -24,7 +24,7 @@ from cytospark.schema import (
     MARKERS,
     check_clustering,
 )
-from cytospark.plans import reference_parts as _ref
+from cytospark.plans import expected_sql as _ref
 from cytospark.session import run_path
 from cytospark.sources import sinks, tables
 from cytospark.sources.models import Model, collect_model, load_named_model, read_model_text
@@ -205,7 +205,7 @@ def predict_clusters_new_files(spark: SparkSession, folder: str, since: str = SE
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests
+# Expected results as SQL (DuckDB), for the tests
 # ---------------------------------------------------------------------------
 
 _BENCH = _ref.model(BENCH_MODEL)

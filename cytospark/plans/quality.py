@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cytospark.operators import quality as q
 from cytospark.operators import stats
 from cytospark.operators.measurements import gate_valid as gate
-from cytospark.plans import reference_parts as _ref
+from cytospark.plans import expected_sql as _ref
 from cytospark.session import run_path
 from cytospark.sources import tables
 
@@ -95,7 +95,7 @@ def approx_heavy_samples(spark: SparkSession, folder: str, threshold: float = 0.
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests
+# Expected results as SQL (DuckDB), for the tests
 # ---------------------------------------------------------------------------
 
 GATE_VALID_SQL = _ref.VALID_ROWS

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cytospark.functions.text import java_double_text
+from cytospark.functions.text import shortest_double_text
 
 
 def counts_lines(counts: DataFrame, name: str = "researcher", count: str = "n_measurements") -> DataFrame:
@@ -22,12 +22,20 @@ def counts_lines(counts: DataFrame, name: str = "researcher", count: str = "n_me
 def model_lines(model: DataFrame) -> DataFrame:
     """``cluster_id<TAB>size<TAB>v1...<TAB>vd`` text per cluster, by id.
 
-    A model has at most a few dozen rows, so they are sorted inside a single
-    partition (no sampling pass for a range-partitioned sort)."""
-    values = F.array_join(F.transform("center", java_double_text), "\t")
-    return model.coalesce(1).sortWithinPartitions("cluster_id").select(
-        F.concat_ws("\t", F.col("cluster_id").cast("string"), F.col("size").cast("string"), values).alias("value")
-    )
+    A model has one row per cluster; its size is checked, the rows are
+    formatted on the driver (doubles in shortest round-trip form) and written
+    from a single partition in id order."""
+    from cytospark.sources.models import MAX_MODEL_CENTERS
+
+    rows = model.select("cluster_id", "size", "center").limit(MAX_MODEL_CENTERS + 1).collect()
+    if len(rows) > MAX_MODEL_CENTERS:
+        raise ValueError(f"model has more than {MAX_MODEL_CENTERS} centres")
+    text = [
+        "\t".join([str(r.cluster_id), str(r.size), *[shortest_double_text(v) for v in r.center]])
+        for r in sorted(rows, key=lambda r: r.cluster_id)
+    ]
+    spark = model.sparkSession
+    return spark.createDataFrame([(t,) for t in text], "value string").coalesce(1)
 
 
 def write_ordered_text(lines: DataFrame, path: str) -> None:

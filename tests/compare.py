@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference result as multisets.
+"""Comparing a Spark result with a DuckDB result as multisets.
 
 Doubles compare with a relative tolerance, NaN equals NaN, lists compare
 element by element, and row order is ignored unless asked for."""

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as that SQL (DuckDB)
+"""Every job that has expected-result SQL gives the same rows as that SQL (DuckDB)
 over the sf0.01 tables."""
 
 import pytest
@@ -55,7 +55,7 @@ ORDERED = {"measurements_per_researcher"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(name, spark, sf001, duck_sf001):
+def test_matches_expected_sql(name, spark, sf001, duck_sf001):
     job, sql = CASES[name]
     result = job(spark, sf001)
     expected = duck_sf001.execute(sql).fetchall()

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute force or against each
+"""Jobs without expected-result SQL, checked against brute force or against each
 other on the smallest tables."""
 
 import math

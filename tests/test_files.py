@@ -105,3 +105,13 @@ def test_ingest_loads_each_file_once(spark, tmp_path):
     assert rows.count() == 8
     assert rows.select("file_name", "line_no").distinct().count() == 8
     assert read_ingested(spark, f"{base}/q").count() == 1
+
+
+def test_shortest_double_text_matches_java_forms():
+    from cytospark.functions.text import shortest_double_text as t
+
+    assert [t(v) for v in (12.5, 3.0, -0.25, 1.25e7, 4.2e-4, 0.001, 1e7, 9999999.0, float("nan"))] == [
+        "12.5", "3.0", "-0.25", "1.25E7", "4.2E-4", "0.001", "1.0E7", "9999999.0", "NaN"
+    ]
+    assert t(1e23) == "1.0E23" and t(7.01725439066207e18) == "7.01725439066207E18"
+    assert t(1.7976931348623157e308) == "1.7976931348623157E308" and t(-1e-5) == "-1.0E-5"
