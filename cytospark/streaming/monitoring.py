@@ -158,11 +158,18 @@ def stream_cluster_counts(spark: SparkSession, folder: str, model_name: str = "f
 # ---------------------------------------------------------------------------
 
 
-def start_dedupe_events(stream: DataFrame, output: str, checkpoint: str, once: bool = True):
-    """Pass each event id on once. The state keeps every id seen, since a
-    repeat can arrive any time later; each micro-batch appends its first
-    copies."""
-    first = stream.dropDuplicates(["event_id"])
+def start_dedupe_events(stream: DataFrame, output: str, checkpoint: str, once: bool = True, within: str | None = None):
+    """Pass each event id on once; each micro-batch appends its first copies.
+
+    By default the state keeps every id seen, since a repeat can arrive any
+    time later. With ``within`` (such as ``"7 days"``) the state of an id is
+    dropped once the watermark on ``received_at`` has moved that far past it,
+    which bounds the state when repeats are known to arrive within the delay.
+    """
+    if within:
+        first = stream.withWatermark("received_at", within).dropDuplicatesWithinWatermark(["event_id"])
+    else:
+        first = stream.dropDuplicates(["event_id"])
     writer = first.writeStream.outputMode("append").foreachBatch(lambda df, i: write_batch(df, output, i))
     return run(writer, checkpoint, once)
 
