@@ -22,7 +22,7 @@ which holds at most k vectors per run.
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -333,9 +333,3 @@ def centers_from_frame(model: DataFrame) -> tuple[Centers, dict[int, int]]:
 
     m = collect_model(model)
     return m.as_pairs(), m.sizes
-
-
-def check_dimension(centers: Sequence[tuple[int, Sequence[float]]], dimension: int) -> None:
-    for cid, c in centers:
-        if len(c) != dimension:
-            raise ValueError(f"centre {cid} has dimension {len(c)}, points have {dimension}")

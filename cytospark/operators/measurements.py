@@ -17,13 +17,6 @@ def gate_valid(measurements: DataFrame, low: int = SCATTER_LOW, high: int = SCAT
     return measurements.filter(valid_scatter("fsc_a", "ssc_a", low, high))
 
 
-def feature_columns(points: DataFrame, features: str = "features", dimension: int | None = None) -> list:
-    """Element columns of an array feature vector, for unrolled arithmetic."""
-    if dimension is None:
-        raise ValueError("dimension is required")
-    return [F.col(features)[i] for i in range(dimension)]
-
-
 def mask_features(
     measurements: DataFrame,
     mask: str,

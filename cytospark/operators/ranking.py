@@ -28,17 +28,11 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(renamed, cond).drop(*[f"_rk_{k}" for k in keys])
 
 
-def group_row_number(
-    frame: DataFrame,
-    by: list[str],
-    order: list[Column],
-    name: str = "rank",
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``name``: the 1-based row number within each ``by`` group in
-    ``order`` (ascending columns; ties beyond ``order`` are rows that are
-    interchangeable). Returns a persisted frame; call ``unpersist`` when done.
-    """
+def _numbered_pieces(frame: DataFrame, by: list[str], order: list[Column], partitions: int | None):
+    """Rows range-partitioned and sorted on (by, order), tagged with their
+    task and a position that increases in sorted order (persisted), and the
+    per-(task, group) pieces: row count, first position, rows of the group in
+    earlier tasks."""
     spark = frame.sparkSession
     n = partitions or max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
@@ -50,6 +44,23 @@ def group_row_number(
     pieces = tagged.groupBy("_task", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(*by).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return tagged, pieces
+
+
+def group_row_number(
+    frame: DataFrame,
+    by: list[str],
+    order: list[Column],
+    name: str = "rank",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the 1-based row number within each ``by`` group in
+    ``order`` (ascending columns; ties beyond ``order`` are rows that are
+    interchangeable). The rows are persisted; the join with the small pieces
+    table is keyed by (task, group), so a large group is still spread over
+    many tasks.
+    """
+    tagged, pieces = _numbered_pieces(frame, by, order, partitions)
     joined = _null_safe_join(tagged, pieces.drop("_n"), ["_task", *by])
     ranked = joined.withColumn(name, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint"))
     return ranked.drop("_task", "_pos", "_first", "_before")
@@ -61,18 +72,23 @@ def window_row_number(frame: DataFrame, by: list[str], order: list[Column], name
     return frame.withColumn(name, F.row_number().over(w).cast("bigint"))
 
 
-def exact_median(frame: DataFrame, by: list[str], value: str) -> DataFrame:
+def exact_median(frame: DataFrame, by: list[str], value: str, partitions: int | None = None) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of
     the two middle values when the count is even. Null values are ignored.
 
-    Uses ``group_row_number``, so a huge group is spread over many tasks; only
-    the one or two middle rows of each group survive the filter.
+    The sorted rows are spread over many tasks (see ``group_row_number``).
+    The positions of the middle rows are found in the small pieces table, and
+    the rows are picked by their unique position, so no join or aggregate is
+    keyed by the group while all its rows are still present.
     """
     vals = frame.filter(F.col(value).isNotNull()).select(*by, value)
-    ranked = group_row_number(vals, by, [F.col(value).asc()], name="_r")
-    counts = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    lo = F.floor((F.col("n") + 1) / 2)
-    hi = F.ceil((F.col("n") + 1) / 2)
-    joined = _null_safe_join(ranked, counts, list(by))
-    middle = joined.filter((F.col("_r") == lo) | (F.col("_r") == hi))
-    return middle.groupBy(*by).agg(F.first("n").alias("n"), F.avg(value).alias("median"))
+    tagged, pieces = _numbered_pieces(vals, by, [F.col(value).asc()], partitions)
+    totals = pieces.groupBy(*by).agg(F.sum("_n").alias("n"))
+    located = _null_safe_join(pieces, totals, list(by))
+    targets = None
+    for middle in (F.floor((F.col("n") + 1) / 2), F.ceil((F.col("n") + 1) / 2)):
+        inside = (middle > F.col("_before")) & (middle <= F.col("_before") + F.col("_n"))
+        hit = located.filter(inside).select((F.col("_first") + middle - F.col("_before") - 1).alias("_pos"), "n")
+        targets = hit if targets is None else targets.unionByName(hit)
+    picked = tagged.join(targets.distinct(), "_pos")
+    return picked.groupBy(*by).agg(F.first("n").cast("bigint").alias("n"), F.avg(value).alias("median"))
