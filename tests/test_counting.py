@@ -1,8 +1,6 @@
 """The count job on hand-sized inputs: gate, researcher lists, bag semantics, order."""
 
 import pytest
-from pyspark.sql import functions as F
-
 from cytospark.functions.names import researcher_names
 from cytospark.operators.attribution import count_by_researcher, order_counts
 from cytospark.plans.counting import run_count_job
@@ -71,4 +69,3 @@ def test_gate_filter_reaches_the_parquet_scan(spark, tmp_path):
     plan = gate_valid(spark.read.parquet(path)).select("sample")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(fsc_a), IsNotNull(ssc_a), GreaterThanOrEqual(fsc_a,0)" in plan
     assert "ReadSchema: struct<sample:string,fsc_a:int,ssc_a:int>" in plan
-    assert F is not None
