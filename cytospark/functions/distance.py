@@ -90,20 +90,32 @@ def with_nearest(
     cluster_name: str = "cluster_id",
     distance_name: str = "distance",
     tag: str = "",
+    channels: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add the nearest centre's id and distance.
 
     Distances are computed in one projection and compared in the next, so
-    each distance is evaluated once per row.
+    each distance is evaluated once per row. With ``channels``, the vector is
+    those elements of ``features`` (``dimension`` of them), and rows where any
+    of them is null get a null id and distance.
     """
     ordered = sorted(centers, key=lambda c: c[0])
-    terms = feature_terms(features, dimension)
+    if channels is None:
+        terms = feature_terms(features, dimension)
+    else:
+        if len(channels) != dimension:
+            raise ValueError(f"{len(channels)} channels for dimension {dimension}")
+        terms = [f"`{features}`[{i}]" for i in channels]
     for _, c in ordered:
         if len(c) != dimension:
             raise ValueError(f"centre has {len(c)} values, points have {dimension}")
     names = [f"_dist{tag}_{i}" for i in range(len(ordered))]
     with_dist = frame.selectExpr("*", *[f"{distance_sql(terms, c)} AS {n}" for (_, c), n in zip(ordered, names)])
     cluster, distance = nearest_sql(names, [cid for cid, _ in ordered])
+    if channels is not None:
+        present = " AND ".join(f"{t} IS NOT NULL" for t in terms)
+        cluster = f"CASE WHEN {present} THEN {cluster} END"
+        distance = f"CASE WHEN {present} THEN {distance} END"
     out = with_dist.selectExpr("*", f"{cluster} AS `{cluster_name}`", f"{distance} AS `{distance_name}`")
     return out.drop(*names)
 

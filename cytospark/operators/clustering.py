@@ -183,26 +183,43 @@ def lloyd_pass(
     runs: dict[Hashable, Centers],
     dimension: int,
     features: str = "features",
+    channels: dict[Hashable, list[int]] | None = None,
 ) -> dict[Hashable, PassResult]:
     """Assign every point for every run and return per-cluster sizes, means
     and SSE, from one scan.
 
+    With ``channels``, run ``key`` uses the elements ``channels[key]`` of the
+    feature vector and only the rows where they are all present; runs over
+    different channel subsets then share the scan too.
+
     Each point yields one (run, cluster) row per run, and a grouped aggregate
     with map-side partial aggregation reduces them, so only (runs x clusters)
     partial rows per task are shuffled and at most that many rows reach the
     driver.
     """
     keys = list(runs)
+    picks = {key: (channels[key] if channels else list(range(dimension))) for key in keys}
+    width = max(len(p) for p in picks.values())
     assigned = points.select(features)
     for i, key in enumerate(keys):
-        assigned = with_nearest(assigned, features, dimension, runs[key], f"_c{i}", f"_d{i}", tag=str(i))
-    per_run = ", ".join(f"named_struct('run', {i}, 'cluster', _c{i}, 'dist', _d{i})" for i in range(len(keys)))
-    long = assigned.selectExpr(f"`{features}`", f"inline(array({per_run}))")
-    sums = ", ".join(f"SUM(`{features}`[{j}]) AS s{j}" for j in range(dimension))
+        assigned = with_nearest(
+            assigned, features, len(picks[key]), runs[key], f"_c{i}", f"_d{i}", tag=str(i),
+            channels=picks[key] if channels else None,
+        )
+
+    def vector(i: int) -> str:
+        cols = [f"`{features}`[{j}]" for j in picks[keys[i]]]
+        cols += ["0D"] * (width - len(cols))
+        return f"array({', '.join(cols)})"
+
+    per_run = ", ".join(
+        f"named_struct('run', {i}, 'cluster', _c{i}, 'dist', _d{i}, 'v', {vector(i)})" for i in range(len(keys))
+    )
+    long = assigned.selectExpr(f"inline(array({per_run}))").filter("cluster IS NOT NULL")
     grouped = long.groupBy("run", "cluster").agg(
         F.count(F.lit(1)).alias("n"),
         F.expr(f"SUM(CASE WHEN cluster <> {UNASSIGNED} THEN dist * dist END)").alias("sse"),
-        *[F.expr(f"SUM(`{features}`[{j}])").alias(f"s{j}") for j in range(dimension)],
+        *[F.expr(f"SUM(v[{j}])").alias(f"s{j}") for j in range(width)],
     )
     # The step's shuffle carries a few partial rows per task, so adaptive
     # re-planning has nothing to coalesce or split; it only adds latency.
@@ -210,10 +227,11 @@ def lloyd_pass(
         rows = grouped.collect()
     out: dict[Hashable, PassResult] = {key: PassResult({}, {}, 0.0) for key in keys}
     for r in rows:
-        res = out[keys[r["run"]]]
+        key = keys[r["run"]]
+        res = out[key]
         cid, n = int(r["cluster"]), int(r["n"])
         res.sizes[cid] = n
-        res.means[cid] = [float(r[f"s{j}"]) / n for j in range(dimension)]
+        res.means[cid] = [float(r[f"s{j}"]) / n for j in range(len(picks[key]))]
         res.sse += float(r["sse"] or 0.0)
     return out
 
@@ -225,6 +243,7 @@ def run_lloyd(
     iterations: int | dict[Hashable, int],
     features: str = "features",
     until_stable: bool = False,
+    channels: dict[Hashable, list[int]] | None = None,
 ) -> dict[Hashable, RunResult]:
     """Run every k-means in ``initial`` for ``iterations`` steps (one number,
     or one per run; with ``until_stable``, until a step leaves the centres
@@ -240,7 +259,7 @@ def run_lloyd(
     results = {key: RunResult(initial=list(c), centers=list(c)) for key, c in initial.items()}
     active = {key: list(c) for key, c in initial.items()}
     while active:
-        stats = lloyd_pass(points, active, dimension, features)
+        stats = lloyd_pass(points, active, dimension, features, {k: channels[k] for k in active} if channels else None)
         finished = []
         for key, res in stats.items():
             run = results[key]
@@ -254,7 +273,7 @@ def run_lloyd(
                 finished.append(key)
         for key in finished:
             del active[key]
-    final = lloyd_pass(points, {k: r.centers for k, r in results.items()}, dimension, features)
+    final = lloyd_pass(points, {k: r.centers for k, r in results.items()}, dimension, features, channels)
     for key, res in final.items():
         run = results[key]
         run.trace.append((run.centers, res.sse))
@@ -320,6 +339,32 @@ def kmeans_many(
         prepared.unpersist()
 
 
+def kmeans_over_channels(
+    points: DataFrame,
+    configs: dict[Hashable, tuple[list[int], int, int, int]],
+    id_col: str,
+    features: str = "features",
+) -> dict[Hashable, RunResult]:
+    """Several seeded runs over subsets of one wide feature vector, sharing
+    every scan. ``configs[key] = (channel indices, k, seed, iterations)``; a
+    run's points are the rows whose chosen channels are all present."""
+    prepared = prepare_points(points)
+    try:
+        starts, picks, limits = {}, {}, {}
+        for key, (chosen, k, seed, iterations) in configs.items():
+            present = " AND ".join(f"`{features}`[{i}] IS NOT NULL" for i in chosen)
+            members = prepared.filter(present).select(
+                F.col(id_col), F.expr(f"array({', '.join(f'`{features}`[{i}]' for i in chosen)})").alias("_vec")
+            )
+            starts[key] = [(s.cluster_id, s.center) for s in initial_centers(members, k, seed, id_col, "_vec")]
+            picks[key] = list(chosen)
+            limits[key] = iterations
+        width = max(len(p) for p in picks.values())
+        return run_lloyd(prepared, starts, width, limits, features, channels=picks)
+    finally:
+        prepared.unpersist()
+
+
 def assign_with_sizes(points: DataFrame, centers: Centers, sizes: dict[int, int], dimension: int, features: str = "features") -> DataFrame:
     """Assignment plus the winner's stored size (-1 when unassigned)."""
     assigned = assign_nearest(points, centers, dimension, features)

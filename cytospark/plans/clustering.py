@@ -166,8 +166,8 @@ def run_panels(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster job for every valid analysis setting; invalid settings go
     to a rejection report (written next to the models) with a reason.
 
-    Settings that select the same channels share their points and every
-    scan, whatever their k and number of steps."""
+    All settings share every scan: the points carry all fourteen markers and
+    each run reads its own channels from the rows where they are present."""
     settings = tables.panels(spark, folder).select("panel_name", "mask", "k", "iterations").limit(MAX_PANELS + 1).collect()
     if len(settings) > MAX_PANELS:
         raise ValueError(f"more than {MAX_PANELS} panels")
@@ -182,14 +182,19 @@ def run_panels(spark: SparkSession, folder: str) -> DataFrame:
     spark.createDataFrame(rejected, "panel_name string, mask string, k int, iterations int, reason string").coalesce(1).write.mode(
         "overwrite"
     ).parquet(f"{out}/rejected")
-    measurements = tables.measurements(spark, folder)
+    valid = [p for group in by_channels.values() for p in group]
     models = []
-    for channels, group in by_channels.items():
-        points = to_points(measurements, group[0].mask)
-        runs = km.kmeans_many(
-            points, {p.panel_name: (p.k, DEFAULT_SEED) for p in group}, {p.panel_name: p.iterations for p in group}, "event_id"
+    if valid:
+        from cytospark.operators.measurements import gate_valid
+
+        wide = gate_valid(tables.measurements(spark, folder)).select(
+            "event_id", F.array(*[F.col(m).cast("double") for m in MARKERS]).alias("features")
         )
-        for p in group:
+        configs = {
+            p.panel_name: ([MARKERS.index(c) for c in mask_channels(p.mask)], p.k, DEFAULT_SEED, p.iterations) for p in valid
+        }
+        runs = km.kmeans_over_channels(wide, configs, "event_id")
+        for p in valid:
             r = runs[p.panel_name]
             model = km.model_frame(spark, r.summary_sizes, r.summary_means)
             sinks.write_model_tsv(model, f"{out}/models/{p.panel_name}")
