@@ -59,10 +59,15 @@ def update_counts_daily(
         days_q = days_q.filter(F.col("day") > last)
     days = [r.day for r in days_q.orderBy("day").collect()]
     tokens = attr.explode_researchers(experiments).groupBy("sample", "researcher").agg(F.count(F.lit(1)).alias("n_tokens")).persist()
+    ts_type = measurements.schema["received_at"].dataType.simpleString()
     for i, day in enumerate(days):
         if max_days is not None and i >= max_days:
             break
-        todays = measurements.filter(day_col == F.lit(day))
+        # a typed range on the column itself reaches the Parquet scan, where
+        # row-group statistics skip the other days' rows
+        start = F.lit(f"{day} 00:00:00").cast(ts_type)
+        end = (F.lit(f"{day} 00:00:00").cast("timestamp") + F.expr("INTERVAL 1 DAY")).cast(ts_type)
+        todays = measurements.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
         per_sample = attr.valid_counts_by_sample(todays)
         delta = tokens.join(per_sample, "sample").groupBy("researcher").agg(
             F.sum(F.col("n_tokens") * F.col("n_valid")).cast("bigint").alias("d")
