@@ -28,6 +28,18 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(renamed, cond).drop(*[f"_rk_{k}" for k in keys])
 
 
+# Sorted, tagged rows kept in memory while a ranking is in use; both the
+# pieces table and the numbered rows read them, so the sort runs once.
+_CACHED: list[DataFrame] = []
+
+
+def release_cached_rankings() -> None:
+    """Drop the cached sorted rows of every ranking built so far. Call it once
+    the rankings' results have been written or checkpointed."""
+    while _CACHED:
+        _CACHED.pop().unpersist()
+
+
 def _numbered_pieces(frame: DataFrame, by: list[str], order: list[Column], partitions: int | None):
     """Rows range-partitioned and sorted on (by, order), tagged with their
     task and a position that increases in sorted order (persisted), and the
@@ -41,6 +53,7 @@ def _numbered_pieces(frame: DataFrame, by: list[str], order: list[Column], parti
     ranged = frame.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = ranged.withColumn("_task", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    _CACHED.append(tagged)
     pieces = tagged.groupBy("_task", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(*by).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))

@@ -14,6 +14,7 @@ from cytospark.functions.distance import MAX_DISTANCE
 from cytospark.operators import clustering as km
 from cytospark.operators import outliers as ol
 from cytospark.operators import stats
+from cytospark.operators.ranking import release_cached_rankings
 from cytospark.operators.measurements import mask_features as to_points
 from cytospark.schema import (
     DEFAULT_ITERATIONS,
@@ -39,7 +40,9 @@ def survivors_of_trim(points: DataFrame, model: Model, dimension: int, id_col: s
     follows scans a stored table instead of re-running the ranking."""
     scored = ol.score_points(points, model, dimension)
     kept = ol.trim_outliers(scored, id_col, keep).select(*points.columns)
-    return kept.checkpoint(eager=True)
+    stored = kept.checkpoint(eager=True)
+    release_cached_rankings()
+    return stored
 
 
 def run_recluster_job(
