@@ -87,9 +87,8 @@ def late_files_report(measurements: DataFrame, max_delay_hours: float = 24.0) ->
         F.max("received_at").alias("received_at"),
         F.first("sample").alias("sample"),
     )
-    delay = (
-        F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("first_acquired_at").cast("timestamp"))
-    ) / F.lit(3.6e9)
+    # microseconds between the two values as stored, whatever the session time zone
+    delay = F.expr("timestampdiff(MICROSECOND, first_acquired_at, received_at)") / F.lit(3.6e9)
     return (
         per_file.filter(F.col("first_acquired_at").isNotNull())
         .withColumn("delay_hours", delay.cast("double"))

@@ -66,7 +66,7 @@ def update_counts_daily(
         # a typed range on the column itself reaches the Parquet scan, where
         # row-group statistics skip the other days' rows
         start = F.lit(f"{day} 00:00:00").cast(ts_type)
-        end = (F.lit(f"{day} 00:00:00").cast("timestamp") + F.expr("INTERVAL 1 DAY")).cast(ts_type)
+        end = start + F.expr("INTERVAL 1 DAY")
         todays = measurements.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
         per_sample = attr.valid_counts_by_sample(todays)
         delta = tokens.join(per_sample, "sample").groupBy("researcher").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cytospark.functions.gate import valid_scatter
 from cytospark.operators.attribution import explode_researchers
-from cytospark.session import run_path
+from cytospark.session import run_path, session_conf
 from cytospark.sources import tables
 from cytospark.sources.models import load_named_model
 from cytospark.operators.measurements import mask_features
@@ -110,7 +110,10 @@ def start_events_per_sample_hour(stream: DataFrame, output: str, checkpoint: str
         "sample", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n"
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, i: write_batch(df, output, i))
-    return run(writer, checkpoint, once)
+    # acquisition times are stored without a zone and read as UTC, so the
+    # windows are UTC hours whatever the session's zone
+    with session_conf(stream.sparkSession, spark__sql__session__timeZone="UTC"):
+        return run(writer, checkpoint, once)
 
 
 def read_events_per_sample_hour(spark: SparkSession, output: str) -> DataFrame:
