@@ -6,10 +6,11 @@ cluster whatever the number or size of the groups:
 - initial centres: ``row_number() <= k`` per group over the seeded draw;
   Spark inserts a per-task group limit before the shuffle, so a group with a
   third of all points moves only k rows per task;
-- a step: the current centres (at most k per group) are packed into one
-  array per group and joined to the points, one match per point; distances
-  are computed with higher-order array functions; new centres come from a
-  grouped aggregate with map-side partial sums;
+- a step: the current centres (at most k per group, plus the unassigned
+  cluster) are packed into one row per group, one array column per id, and
+  joined to the points, one match per point; distances are unrolled
+  arithmetic, compiled once since the centres are data; new centres come from
+  a grouped aggregate with map-side partial sums;
 - the centre table of each step is checkpointed, so the plan does not grow.
 
 The centre table is broadcast when its row count is below a checked bound;
@@ -22,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytospark.functions.distance import MAX_DISTANCE_SQL
+from cytospark.functions.distance import UNASSIGNED, nearest_sql
 from cytospark.operators.clustering import draw_key
 from cytospark.session import session_conf
 
@@ -36,22 +37,32 @@ def initial_group_centers(points: DataFrame, group: str, k: int, seed: int, id_c
     return ranked.select(group, (F.col("_rn") - 1).cast("int").alias("cluster_id"), F.col("features").alias("center"))
 
 
-def _assign(points: DataFrame, centers: DataFrame, group: str, dimension: int, broadcast: bool) -> DataFrame:
+def _assign(points: DataFrame, centers: DataFrame, group: str, dimension: int, broadcast: bool, k: int) -> DataFrame:
+    """Each point's nearest centre of its own group.
+
+    A group's centres (ids -1 and 0..k-1, at most one each) are packed into
+    one row with one array column per id, joined to the points (one match
+    per point), and compared with unrolled arithmetic: the code is the same
+    in every step, since the centres are data rather than literals.
+    """
+    ids = [UNASSIGNED, *range(k)]
+    slots = [f"_c{i}" for i in range(len(ids))]
     packed = centers.groupBy(group).agg(
-        F.array_sort(F.collect_list(F.struct("cluster_id", "center"))).alias("_centers")
+        *[F.first(F.when(F.col("cluster_id") == cid, F.col("center")), ignorenulls=True).alias(slot) for cid, slot in zip(ids, slots)]
     )
     if broadcast:
         packed = F.broadcast(packed)
     joined = points.join(packed, group, "left")
-    sq = " + ".join(f"((features[{j}] - c.center[{j}]) * (features[{j}] - c.center[{j}]))" for j in range(dimension))
-    dists = f"transform(coalesce(_centers, array()), c -> named_struct('d', sqrt({sq}), 'id', c.cluster_id))"
-    # The struct order (distance, id) makes array_min pick the smallest
-    # distance and the lowest id on ties; NaN sorts above every number.
-    best = f"array_min({dists})"
-    return joined.selectExpr(
-        "*",
-        f"CASE WHEN {best}.d < {MAX_DISTANCE_SQL} THEN {best}.id ELSE -1 END AS cluster_id",
-    ).drop("_centers")
+    dists = []
+    for slot in slots:
+        terms = [f"((features[{j}] - {slot}[{j}]) * (features[{j}] - {slot}[{j}]))" for j in range(dimension)]
+        total = terms[0]
+        for t in terms[1:]:
+            total = f"({total} + {t})"
+        dists.append(f"SQRT({total}) AS _d{slot}")
+    with_dist = joined.selectExpr("*", *dists)
+    cluster, _ = nearest_sql([f"_d{slot}" for slot in slots], ids)
+    return with_dist.selectExpr("*", f"{cluster} AS cluster_id").drop(*slots, *[f"_d{slot}" for slot in slots])
 
 
 def _update(assigned: DataFrame, group: str, dimension: int) -> DataFrame:
@@ -78,8 +89,8 @@ def grouped_kmeans(
         adaptive = "false" if broadcast else "true"
         with session_conf(points.sparkSession, spark__sql__adaptive__enabled=adaptive):
             for _ in range(iterations):
-                step = _update(_assign(pts, centers, group, dimension, broadcast), group, dimension)
+                step = _update(_assign(pts, centers, group, dimension, broadcast, k), group, dimension)
                 centers = step.select(group, "cluster_id", "center").checkpoint(eager=True)
-            return _update(_assign(pts, centers, group, dimension, broadcast), group, dimension).checkpoint(eager=True)
+            return _update(_assign(pts, centers, group, dimension, broadcast, k), group, dimension).checkpoint(eager=True)
     finally:
         pts.unpersist()
