@@ -91,13 +91,22 @@ def with_nearest(
     distance_name: str = "distance",
     tag: str = "",
     channels: Sequence[int] | None = None,
+    by_reference: bool = False,
 ) -> DataFrame:
     """Add the nearest centre's id and distance.
 
+    By default the centre coordinates are constants in the generated code.
+    With ``by_reference`` they travel as one constant array attached through
+    an expression that depends on the row, so Spark keeps it out of the
+    generated code: an iterative job whose centres move every step then
+    reuses the compiled code instead of compiling new code per step (worth it
+    for one run of a few centres; many centres read faster as constants).
     Distances are computed in one projection and compared in the next, so
-    each distance is evaluated once per row. With ``channels``, the vector is
-    those elements of ``features`` (``dimension`` of them), and rows where any
-    of them is null get a null id and distance.
+    each is evaluated once per row.
+
+    With ``channels``, the vector is those elements of ``features``
+    (``dimension`` of them), and rows where any of them is null get a null id
+    and distance.
     """
     ordered = sorted(centers, key=lambda c: c[0])
     if channels is None:
@@ -109,8 +118,26 @@ def with_nearest(
     for _, c in ordered:
         if len(c) != dimension:
             raise ValueError(f"centre has {len(c)} values, points have {dimension}")
+    if not ordered:
+        return frame.selectExpr("*", f"{UNASSIGNED} AS `{cluster_name}`", f"{MAX_DISTANCE_SQL} AS `{distance_name}`")
     names = [f"_dist{tag}_{i}" for i in range(len(ordered))]
-    with_dist = frame.selectExpr("*", *[f"{distance_sql(terms, c)} AS {n}" for (_, c), n in zip(ordered, names)])
+    if by_reference:
+        holder = f"_centers{tag}"
+        flat = ", ".join(sql_double(v) for _, c in ordered for v in c)
+        base = frame.selectExpr("*", f"IF(`{features}` IS NULL, NULL, array({flat})) AS {holder}")
+        dists = []
+        for slot, name in enumerate(names):
+            parts = []
+            for i, t in enumerate(terms):
+                diff = f"({t} - {holder}[{slot * dimension + i}])"
+                parts.append(f"({diff} * {diff})")
+            total = parts[0]
+            for p in parts[1:]:
+                total = f"({total} + {p})"
+            dists.append(f"SQRT({total}) AS {name}")
+        with_dist = base.selectExpr("*", *dists).drop(holder)
+    else:
+        with_dist = frame.selectExpr("*", *[f"{distance_sql(terms, c)} AS {n}" for (_, c), n in zip(ordered, names)])
     cluster, distance = nearest_sql(names, [cid for cid, _ in ordered])
     if channels is not None:
         present = " AND ".join(f"{t} IS NOT NULL" for t in terms)

@@ -204,7 +204,7 @@ def lloyd_pass(
     for i, key in enumerate(keys):
         assigned = with_nearest(
             assigned, features, len(picks[key]), runs[key], f"_c{i}", f"_d{i}", tag=str(i),
-            channels=picks[key] if channels else None,
+            channels=picks[key] if channels else None, by_reference=len(keys) == 1,
         )
 
     def vector(i: int) -> str:
