@@ -55,6 +55,7 @@ def squared_distance_sql(terms: Sequence[str], center: Sequence[float]) -> str:
 
 
 def distance_sql(terms: Sequence[str], center: Sequence[float]) -> str:
+    """Euclidean distance to one literal centre, as SQL text."""
     return f"SQRT({squared_distance_sql(terms, center)})"
 
 

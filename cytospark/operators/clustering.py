@@ -53,6 +53,7 @@ CLUSTER_MODEL_SCHEMA = T.StructType(
 
 
 def feature_list(dimension: int, features: str = "features") -> list[Column]:
+    """Element columns of an array feature vector."""
     return [F.col(features)[i] for i in range(dimension)]
 
 

@@ -32,6 +32,7 @@ BROADCAST_CENTER_ROWS = 200_000
 
 
 def initial_group_centers(points: DataFrame, group: str, k: int, seed: int, id_col: str) -> DataFrame:
+    """The first k points of every group by the seeded draw, numbered from 0."""
     w = Window.partitionBy(group).orderBy(draw_key(id_col, seed), F.col(id_col))
     ranked = points.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k)
     return ranked.select(group, (F.col("_rn") - 1).cast("int").alias("cluster_id"), F.col("features").alias("center"))

@@ -39,6 +39,7 @@ CENTER_ROW = T.StructType(
 
 
 def default_points(spark: SparkSession, folder: str, mask: str = DEFAULT_MASK, keep: list[str] | None = None) -> DataFrame:
+    """Clustering points of the measurements in ``folder`` for a mask (default CD117, SCA1, B220)."""
     return to_points(tables.measurements(spark, folder), mask, keep=keep)
 
 
@@ -94,10 +95,12 @@ def write_cluster_model_tsv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mask_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid measurements as clustering points: event id and the masked marker vector."""
     return default_points(spark, folder)
 
 
 def initial_centers(spark: SparkSession, folder: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The seeded draw of initial centres that the cluster job starts from."""
     seeds = km.initial_centers(default_points(spark, folder), k, seed, "event_id")
     schema = "cluster_id int, event_id bigint, center array<double>"
     return spark.createDataFrame([(s.cluster_id, int(s.point_id), s.center) for s in seeds], schema)
@@ -208,6 +211,7 @@ def run_panels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_panels(spark: SparkSession, run_folder: str) -> DataFrame:
+    """The rejection report that ``run_panels`` wrote under ``run_folder``."""
     return spark.read.parquet(f"{run_folder}/rejected")
 
 
@@ -224,21 +228,25 @@ def _model_points(spark: SparkSession, folder: str, model_name: str, keep: list[
 
 
 def assign_nearest(spark: SparkSession, folder: str, model_name: str = "facility_default_k10") -> DataFrame:
+    """Every point's nearest centre of a saved model."""
     model, points = _model_points(spark, folder, model_name)
     return km.assign_nearest(points, model.as_pairs(), 3).select("event_id", "cluster_id")
 
 
 def center_distances(spark: SparkSession, folder: str, model_name: str = "facility_default_k10") -> DataFrame:
+    """Distance from every point to every centre of a saved model."""
     model, points = _model_points(spark, folder, model_name)
     return km.center_distances(points, model.as_pairs(), 3, "event_id")
 
 
 def cluster_sums(spark: SparkSession, folder: str, model_name: str = "facility_default_k10") -> DataFrame:
+    """Point count and vector sum per cluster of a saved model."""
     model, points = _model_points(spark, folder, model_name)
     return km.cluster_sums(points, model.as_pairs(), 3)
 
 
 def lloyd_step(spark: SparkSession, folder: str, model_name: str = "facility_default_k10") -> DataFrame:
+    """One k-means update from a saved model's centres: size and new mean per cluster."""
     model, points = _model_points(spark, folder, model_name)
     return km.lloyd_step(points, model.as_pairs(), 3)
 

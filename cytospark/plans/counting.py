@@ -61,14 +61,17 @@ def write_counts_tsv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explode_researchers(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per researcher token of every experiments row, with its position."""
     return attr.explode_researchers(tables.experiments(spark, folder))
 
 
 def researcher_sample_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid measurements per researcher and sample, with bag semantics."""
     return attr.researcher_sample_counts(tables.measurements(spark, folder), tables.experiments(spark, folder))
 
 
 def researcher_counts_by_instrument(spark: SparkSession, folder: str) -> DataFrame:
+    """Researcher counts split by the instrument named in the experiments row."""
     m, e = tables.measurements(spark, folder), tables.experiments(spark, folder)
     return attr.counts_by_researcher_and(m, e, None, "instrument", "instrument").select(
         "researcher", "instrument", "n_measurements"
@@ -76,6 +79,7 @@ def researcher_counts_by_instrument(spark: SparkSession, folder: str) -> DataFra
 
 
 def researcher_counts_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Researcher counts split by calendar month of acquisition."""
     m, e = tables.measurements(spark, folder), tables.experiments(spark, folder)
     month = F.trunc(F.to_date(F.col("acquired_at")), "month")
     return attr.counts_by_researcher_and(m, e, month, None, "month").select("researcher", "month", "n_measurements")

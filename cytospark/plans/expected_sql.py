@@ -56,6 +56,7 @@ POINTS = f"""
 
 
 def distance(f: str = "f", c: str = "center", dim: int = 3) -> str:
+    """Euclidean distance between two list expressions, added left to right."""
     terms = [f"(({f}[{i}] - {c}[{i}]) * ({f}[{i}] - {c}[{i}]))" for i in range(1, dim + 1)]
     total = terms[0]
     for t in terms[1:]:

@@ -88,6 +88,7 @@ def update_counts_daily(
 
 
 def read_counts(spark: SparkSession, state: str) -> DataFrame:
+    """The counts table as of the last committed day."""
     done = _committed(spark, f"{state}/commits", "day string")
     if not done:
         return spark.createDataFrame([], COUNTS_SCHEMA)

@@ -78,17 +78,20 @@ def _bench_points(spark: SparkSession, folder: str, model_name: str, keep: list[
 
 
 def score_points(spark: SparkSession, folder: str, model_name: str = BENCH_MODEL) -> DataFrame:
+    """Nearest centre, distance and that centre's stored size for every point."""
     model, points = _bench_points(spark, folder, model_name)
     return ol.score_points(points, model, 3).select("event_id", "cluster_id", "distance", "model_size")
 
 
 def rank_by_distance(spark: SparkSession, folder: str, model_name: str = BENCH_MODEL) -> DataFrame:
+    """Every assigned point numbered within its cluster, nearest first."""
     model, points = _bench_points(spark, folder, model_name)
     ranked = ol.rank_by_distance(ol.score_points(points, model, 3), "event_id")
     return ranked.select("cluster_id", "event_id", "distance", "rank", "model_size")
 
 
 def trim_outliers(spark: SparkSession, folder: str, model_name: str = BENCH_MODEL) -> DataFrame:
+    """The points that survive the trim against a saved model."""
     model, points = _bench_points(spark, folder, model_name)
     kept = ol.trim_outliers(ol.score_points(points, model, 3), "event_id")
     return kept.select("event_id", "cluster_id", "distance")

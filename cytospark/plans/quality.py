@@ -14,10 +14,12 @@ from cytospark.sources import tables
 
 
 def gate_valid(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements whose scatter values pass the gate, all columns kept."""
     return gate(tables.measurements(spark, folder))
 
 
 def valid_counts_per_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """All and valid rows per sample name as written."""
     return q.valid_counts_per_sample(tables.measurements(spark, folder))
 
 
@@ -30,10 +32,12 @@ def gate_report_per_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurement samples no experiments row names; their rows drop out of the counts."""
     return q.orphan_samples(tables.measurements(spark, folder), tables.experiments(spark, folder))
 
 
 def experiments_without_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """Experiment samples with no measurement rows."""
     return q.experiments_without_measurements(tables.measurements(spark, folder), tables.experiments(spark, folder))
 
 
@@ -46,38 +50,46 @@ def dedupe_measurements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_experiment_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Experiments rows that occur more than once and so count twice."""
     return q.duplicate_experiment_rows(tables.experiments(spark, folder))
 
 
 def late_files_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that reached storage more than a day after their first event."""
     return q.late_files_report(tables.measurements(spark, folder))
 
 
 def gate_fraction_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of rows passing the gate per acquisition date."""
     return q.gate_fraction_by_day(tables.measurements(spark, folder))
 
 
 def scatter_density_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-dimensional histogram of valid forward and side scatter."""
     return q.scatter_density_grid(tables.measurements(spark, folder))
 
 
 def sample_marker_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, standard deviation, minimum and maximum per sample and marker."""
     return stats.marker_stats(gate(tables.measurements(spark, folder)), ["sample"])
 
 
 def median_marker_per_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median fluorescence intensity per sample and marker."""
     return stats.marker_medians(gate(tables.measurements(spark, folder)), ["sample"]).select(
         "sample", "marker", "n", "median"
     )
 
 
 def approx_marker_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles per sample and marker from mergeable sketches."""
     return stats.approx_quantiles(
         gate(tables.measurements(spark, folder)), ["sample"], [0.25, 0.5, 0.75], ["q25", "q50", "q75"]
     )
 
 
 def marker_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per marker on the inverse hyperbolic sine display scale."""
     return stats.marker_histogram(gate(tables.measurements(spark, folder)))
 
 

@@ -28,6 +28,7 @@ def folder_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
 
 
 def batch_path(path: str, batch_id: int) -> str:
+    """The output folder of one micro-batch."""
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 

@@ -47,6 +47,7 @@ def start_minibatch_kmeans(
     decay: float = 1.0,
     once: bool = True,
 ):
+    """Start the mini-batch k-means over a stream of measurements."""
     dimension = len(mask_channels(mask))
     points = mask_features(stream, mask)
 
@@ -74,6 +75,7 @@ def start_minibatch_kmeans(
 
 
 def read_centers(spark: SparkSession, state: str) -> DataFrame:
+    """The centres stored by the latest micro-batch."""
     stored = spark.read.schema(CENTER_STATE + ", batch_id long").parquet(state)
     last = stored.agg(F.max("batch_id")).collect()[0][0]
     return stored.filter(F.col("batch_id") == last).drop("batch_id")

@@ -48,6 +48,7 @@ def start_researcher_counts(stream: DataFrame, experiments: DataFrame, output: s
 
 
 def read_researcher_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Current counts: the sum of every micro-batch's deltas."""
     deltas = read_batches(spark, output, "researcher string, n_measurements bigint, batch_id long")
     return (
         deltas.groupBy("researcher")
@@ -57,6 +58,7 @@ def read_researcher_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_researcher_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Researcher counts kept current over the measurements read as a stream."""
     base = run_path(spark, "stream-researcher-counts")
     start_researcher_counts(
         table_stream(spark, folder, "measurements"), tables.experiments(spark, folder), f"{base}/out", f"{base}/checkpoint"
@@ -80,12 +82,14 @@ def start_invalid_rate_per_file(stream: DataFrame, output: str, checkpoint: str,
 
 
 def read_invalid_rate_per_file(spark: SparkSession, output: str) -> DataFrame:
+    """Current per-file totals: each file's row from its last update."""
     rows = read_batches(spark, output, "source_file string, n_rows bigint, n_valid bigint, batch_id long")
     latest = latest_per_key(rows, ["source_file"], ["n_rows", "n_valid"])
     return latest.withColumn("invalid_fraction", (F.col("n_rows") - F.col("n_valid")) / F.col("n_rows"))
 
 
 def stream_invalid_rate_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-file quality monitor over the measurements read as a stream."""
     base = run_path(spark, "stream-invalid-rate")
     start_invalid_rate_per_file(table_stream(spark, folder, "measurements"), f"{base}/out", f"{base}/checkpoint")
     return read_invalid_rate_per_file(spark, f"{base}/out")
@@ -117,6 +121,7 @@ def start_events_per_sample_hour(stream: DataFrame, output: str, checkpoint: str
 
 
 def read_events_per_sample_hour(spark: SparkSession, output: str) -> DataFrame:
+    """Current hourly counts: each window's row from its last update."""
     rows = read_batches(spark, output, "sample string, window_start timestamp, window_end timestamp, n bigint, batch_id long")
     return latest_per_key(rows, ["sample", "window_start"], ["window_end", "n"]).select(
         "sample", "window_start", "window_end", "n"
@@ -124,6 +129,7 @@ def read_events_per_sample_hour(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_events_per_sample_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly valid events per sample over the measurements read as a stream."""
     base = run_path(spark, "stream-hourly")
     start_events_per_sample_hour(table_stream(spark, folder, "measurements"), f"{base}/out", f"{base}/checkpoint")
     return read_events_per_sample_hour(spark, f"{base}/out")
@@ -147,6 +153,7 @@ def start_cluster_counts(stream: DataFrame, centers, dimension: int, mask: str,
 
 
 def stream_cluster_counts(spark: SparkSession, folder: str, model_name: str = "facility_default_k10") -> DataFrame:
+    """Running counts per cluster of a saved model over streamed measurements."""
     base = run_path(spark, "stream-cluster-counts")
     model = load_named_model(tables.cluster_models(spark, folder), model_name)
     model.require_dimension(3)
@@ -178,6 +185,7 @@ def start_dedupe_events(stream: DataFrame, output: str, checkpoint: str, once: b
 
 
 def stream_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed measurements with each event passed on once."""
     base = run_path(spark, "stream-dedupe")
     stream = table_stream(spark, folder, "measurements")
     start_dedupe_events(stream, f"{base}/out", f"{base}/checkpoint")
