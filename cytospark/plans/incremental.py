@@ -24,7 +24,7 @@ def _committed(spark: SparkSession, commits: str, schema: str) -> list:
     """Commit records written so far (none when the folder does not exist yet)."""
     try:
         return spark.read.schema(schema).parquet(commits).collect()
-    except Exception as err:  # a missing folder means nothing was committed
+    except Exception as err:  # no commit folder yet: nothing was committed
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return []
         raise

@@ -30,7 +30,9 @@ def _state_before(spark: SparkSession, state: str, batch_id: int, initial: list[
     try:
         stored = spark.read.schema(CENTER_STATE + ", batch_id long").parquet(state).filter(F.col("batch_id") < batch_id)
         last = stored.agg(F.max("batch_id")).collect()[0][0]
-    except Exception:
+    except Exception as err:  # no state folder yet: the first micro-batch
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
         last = None
     if last is None:
         return {cid: (w, list(c)) for cid, w, c in initial}
