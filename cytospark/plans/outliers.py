@@ -184,6 +184,33 @@ def cluster_abundance_by_kind(spark: SparkSession, folder: str) -> DataFrame:
     return by_kind.withColumn("fraction", F.col("n") / total)
 
 
+def experiment_day(day) -> F.Column:
+    """Day of the time course as a number: '7', ' 7' and 'd7' (any case) all
+    give 7; anything else, or null, gives null."""
+    text = F.lower(F.regexp_replace(day, r"(?U)\A\s+|\s+\z", ""))
+    digits = F.regexp_extract(text, r"\Ad?([0-9]+)\z", 1)
+    return F.when(digits != "", digits.try_cast("int"))
+
+
+def cluster_abundance_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster shares of a saved model along the experiment time course.
+
+    A sample's days are the distinct parsed days of its experiments rows; a
+    point counts once for each of its sample's days, under a null day when it
+    has none. Points are counted per (sample, cluster) before the join, so
+    the join sees one row per sample and cluster."""
+    per_sample = _assigned_with(spark, folder, ["sample"]).groupBy("sample", "cluster_id").agg(F.count(F.lit(1)).alias("n"))
+    days = (
+        tables.experiments(spark, folder)
+        .select("sample", experiment_day(F.col("day")).alias("day"))
+        .filter(F.col("day").isNotNull())
+        .distinct()
+    )
+    by_day = per_sample.join(days, "sample", "left").groupBy("day", "cluster_id").agg(F.sum("n").cast("bigint").alias("n"))
+    total = F.sum("n").over(Window.partitionBy("day"))
+    return by_day.withColumn("fraction", F.col("n") / total)
+
+
 def cluster_marker_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median of every marker per cluster of a saved model."""
     assigned = _assigned_with(spark, folder, MARKERS)
@@ -276,6 +303,14 @@ SELECT kinds.kind, a.cluster_id, count(*) AS n, count(*) / sum(count(*)) OVER (P
 FROM ({_ref.assigned('pts', 'm')}) a LEFT JOIN kinds USING (sample) GROUP BY kinds.kind, a.cluster_id
 """
 
+CLUSTER_ABUNDANCE_BY_DAY_SQL = f"""
+WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_FACILITY}),
+days AS (SELECT DISTINCT sample, CAST(regexp_extract(lower(regexp_replace(day, '^\\s+|\\s+$', '', 'g')), '^d?([0-9]+)$', 1) AS INTEGER) AS day
+         FROM experiments WHERE regexp_matches(lower(regexp_replace(day, '^\\s+|\\s+$', '', 'g')), '^d?([0-9]+)$'))
+SELECT days.day, a.cluster_id, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY days.day) AS fraction
+FROM ({_ref.assigned('pts', 'm')}) a LEFT JOIN days USING (sample) GROUP BY days.day, a.cluster_id
+"""
+
 CLUSTER_MARKER_MEDIANS_SQL = f"""
 WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_FACILITY})
 SELECT cluster_id, marker, count(*) AS n, median(value) AS median

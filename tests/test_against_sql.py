@@ -46,6 +46,7 @@ CASES = {
     "cluster_sse": (outliers.cluster_sse, outliers.CLUSTER_SSE_SQL),
     "cluster_abundance_per_sample": (outliers.cluster_abundance_per_sample, outliers.CLUSTER_ABUNDANCE_PER_SAMPLE_SQL),
     "cluster_abundance_by_kind": (outliers.cluster_abundance_by_kind, outliers.CLUSTER_ABUNDANCE_BY_KIND_SQL),
+    "cluster_abundance_by_day": (outliers.cluster_abundance_by_day, outliers.CLUSTER_ABUNDANCE_BY_DAY_SQL),
     "cluster_marker_medians": (outliers.cluster_marker_medians, outliers.CLUSTER_MARKER_MEDIANS_SQL),
     "predict_clusters_new_files": (outliers.predict_clusters_new_files, outliers.PREDICTED_CLUSTERS_SQL),
     "scan_cluster_model": (files.scan_cluster_model, files.SCAN_CLUSTER_MODEL_SQL),
