@@ -32,29 +32,55 @@ def researcher_count_deltas(batch: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
+COUNTS_SCHEMA = "researcher string, n_measurements bigint"
+
+
+def _latest_version(spark: SparkSession, output: str, before: int):
+    """The counts table written by the latest micro-batch before ``before``."""
+    try:
+        versions = spark.read.schema(COUNTS_SCHEMA + ", batch_id long").parquet(output)
+        last = versions.filter(F.col("batch_id") < before).agg(F.max("batch_id")).collect()[0][0]
+    except Exception as err:  # no output folder yet: the first micro-batch
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return None
+    if last is None:
+        return None
+    return versions.filter(F.col("batch_id") == last).drop("batch_id")
+
+
 def start_researcher_counts(stream: DataFrame, experiments: DataFrame, output: str, checkpoint: str, once: bool = True):
     """Keep per-researcher counts current while measurement rows stream in.
 
-    Each micro-batch appends its deltas under ``batch_id=<n>``; the counts
-    are the sum of all deltas (``read_researcher_counts``)."""
+    Each micro-batch adds its per-researcher deltas to the previous version
+    of the counts table (one row per researcher) and writes the result as the
+    version ``batch_id=<n>``; a replayed micro-batch rebuilds the same version
+    from the same predecessor. Readers take the latest version."""
     tokens = (
         explode_researchers(experiments).groupBy("sample", "researcher").agg(F.count(F.lit(1)).alias("n_tokens")).persist()
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(researcher_count_deltas(batch, tokens), output, batch_id)
+        delta = researcher_count_deltas(batch, tokens).withColumnRenamed("n_measurements", "_d")
+        previous = _latest_version(batch.sparkSession, output, batch_id)
+        if previous is None:
+            current = delta.select("researcher", F.col("_d").alias("n_measurements"))
+        else:
+            current = previous.join(delta, "researcher", "full_outer").select(
+                "researcher",
+                (F.coalesce("n_measurements", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("n_measurements"),
+            )
+        write_batch(current, output, batch_id)
 
     return run(stream.select("sample", "fsc_a", "ssc_a").writeStream.foreachBatch(each), checkpoint, once)
 
 
 def read_researcher_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Current counts: the sum of every micro-batch's deltas."""
-    deltas = read_batches(spark, output, "researcher string, n_measurements bigint, batch_id long")
-    return (
-        deltas.groupBy("researcher")
-        .agg(F.sum("n_measurements").cast("bigint").alias("n_measurements"))
-        .filter(F.col("n_measurements") > 0)
-    )
+    """The counts table as of the latest micro-batch."""
+    latest = _latest_version(spark, output, 2**62)
+    if latest is None:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return latest.filter(F.col("n_measurements") > 0)
 
 
 def stream_researcher_counts(spark: SparkSession, folder: str) -> DataFrame:
