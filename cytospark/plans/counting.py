@@ -21,12 +21,12 @@ def run_count_job(measurements: DataFrame, experiments: DataFrame, output: str |
     """Ordered (researcher, n_measurements). With ``output``, the counts are
     written there as ``researcher<TAB>count`` lines in one ordered file
     (replacing earlier output); without it the first 100 rows are shown."""
-    counts = attr.order_counts(attr.count_by_researcher(measurements, experiments))
+    counts = attr.count_by_researcher(measurements, experiments)
     if output:
         sinks.write_counts_tsv(counts, output)
     else:
-        counts.limit(100).show(100, truncate=False)
-    return counts
+        attr.order_counts(counts).limit(100).show(100, truncate=False)
+    return attr.order_counts(counts)
 
 
 def measurements_per_researcher(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,9 +51,7 @@ def preview_counts(spark: SparkSession, folder: str) -> DataFrame:
 def write_counts_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ordered counts twice to the same path (the second write
     replaces the first) and return the file's lines."""
-    counts = attr.order_counts(
-        attr.count_by_researcher(tables.measurements(spark, folder), tables.experiments(spark, folder))
-    )
+    counts = attr.count_by_researcher(tables.measurements(spark, folder), tables.experiments(spark, folder))
     out = run_path(spark, "counts-tsv")
     sinks.write_counts_tsv(counts, out)
     sinks.write_counts_tsv(counts, out)

@@ -46,13 +46,13 @@ def count_job_on_lines(
         names.join(per_sample, "sample")
         .groupBy("researcher")
         .agg(F.sum("n_valid").cast("bigint").alias("n_measurements"))
-        .orderBy(F.col("n_measurements").desc(), F.col("researcher").asc())
     )
+    ordered = counts.orderBy(F.col("n_measurements").desc(), F.col("researcher").asc())
     if output:
         sinks.write_counts_tsv(counts, output)
     else:
-        counts.limit(100).show(100, truncate=False)
-    return counts
+        ordered.limit(100).show(100, truncate=False)
+    return ordered
 
 
 def count_job_on_files(

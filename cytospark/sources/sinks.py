@@ -44,9 +44,14 @@ def write_ordered_text(lines: DataFrame, path: str) -> None:
     lines.select("value").coalesce(1).write.mode("overwrite").text(path)
 
 
-def write_counts_tsv(counts_ordered: DataFrame, path: str) -> None:
-    """Write ordered researcher counts as ``researcher<TAB>count`` lines."""
-    write_ordered_text(counts_lines(counts_ordered), path)
+def write_counts_tsv(counts: DataFrame, path: str) -> None:
+    """Write researcher counts as ``researcher<TAB>count`` lines, count
+    descending, then name ascending by UTF-8 bytes.
+
+    The result is one file, so one task writes it; the rows are sorted inside
+    that single partition, which spares the sampling pass of a global sort."""
+    single = counts.coalesce(1).sortWithinPartitions(F.col("n_measurements").desc(), F.col("researcher").asc())
+    write_ordered_text(counts_lines(single), path)
 
 
 def write_model_tsv(model: DataFrame, path: str) -> None:
