@@ -40,3 +40,18 @@ def test_cluster_counts_stream_over_batches_and_restart(spark, tmp_path):
     mon.start_cluster_counts(folder_stream(spark, src, m.schema, max_files=1), centers, 3, "00110001000000", out, ckpt)
     got = {r.cluster_id: r.n for r in spark.read.parquet(out).collect()}
     assert sum(got.values()) == 5  # four valid points, one repeated
+
+
+def test_assignment_has_no_shuffle_and_a_step_shuffles_only_partial_sums(spark, sf001):
+    from cytospark.operators import clustering as km
+
+    points = default_points(spark, sf001)
+    centers = [(0, [1.0, 2.0, 3.0]), (1, [4.0, 5.0, 6.0])]
+    assigned = km.assign_nearest(points, centers, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in assigned
+    step = km.lloyd_step(points, centers, 3)._jdf.queryExecution().executedPlan().toString()
+    lines = step.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
+    assert len(exchanges) == 1
+    below = "\n".join(lines[exchanges[0] + 1 :])
+    assert "HashAggregate" in below and "partial_count" in below
