@@ -98,3 +98,15 @@ def test_masks_without_a_channel_or_past_the_end_are_rejected(mask):
     else:
         with pytest.raises(ValueError):
             mask_channels(mask)
+
+
+def test_no_valid_points_give_empty_results(spark):
+    from cytospark.operators.stats import marker_medians
+    from cytospark.plans.clustering import run_cluster_job
+    from cytospark.plans.outliers import run_recluster_job
+    from tests.fixtures import measurement_frame
+
+    none_valid = measurement_frame(spark).filter("fsc_a > 999999")
+    assert run_cluster_job(none_valid).collect() == []
+    assert run_recluster_job(none_valid, Model({0: [1.0, 2.0, 3.0]}, {0: 5})).collect() == []
+    assert marker_medians(none_valid, ["sample"]).collect() == []
