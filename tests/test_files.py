@@ -115,3 +115,27 @@ def test_shortest_double_text_matches_java_forms():
     ]
     assert t(1e23) == "1.0E23" and t(7.01725439066207e18) == "7.01725439066207E18"
     assert t(1.7976931348623157e308) == "1.7976931348623157E308" and t(-1e-5) == "-1.0E-5"
+
+
+def test_ingest_failure_mid_batch_is_repaired_by_the_restart(spark, tmp_path, monkeypatch):
+    from cytospark.streaming import ingest as ingest_module
+
+    src, base = str(tmp_path / "in"), str(tmp_path / "state")
+    _write(src, "a.csv", [MEASUREMENT_HEADER] + MEASUREMENT_ROWS + ["S1,1,2"])
+    real = ingest_module.write_batch
+    calls = {"n": 0}
+
+    def failing(frame, path, batch_id):
+        real(frame, path, batch_id)
+        calls["n"] += 1
+        if calls["n"] == 1:  # the good rows are written, then the job stops
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(ingest_module, "write_batch", failing)
+    with pytest.raises(Exception):
+        ingest_measurement_folder(spark, src, f"{base}/t", f"{base}/q", f"{base}/c")
+    monkeypatch.setattr(ingest_module, "write_batch", real)
+    ingest_measurement_folder(spark, src, f"{base}/t", f"{base}/q", f"{base}/c")
+    rows = read_ingested(spark, f"{base}/t")
+    assert rows.count() == 8 and rows.select("line_no").distinct().count() == 8
+    assert read_ingested(spark, f"{base}/q").count() == 1
