@@ -68,3 +68,27 @@ def test_hourly_windows_drop_only_late_rows(spark, tmp_path):
     mon.start_events_per_sample_hour(folder_stream(spark, src, schema, max_files=1), str(tmp_path / "o"), str(tmp_path / "c"))
     got = {(r.window_start.hour if r.window_start.day == 1 else 99): r.n for r in mon.read_events_per_sample_hour(spark, str(tmp_path / "o")).collect()}
     assert got[99] == 1 and got[10] in (3, 4)
+
+
+def test_researcher_counts_replay_after_failure_counts_once(spark, tmp_path, monkeypatch):
+    m, e = _more_rows(spark), experiment_frame(spark)
+    src = _arrivals(spark, tmp_path, m)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    real = mon.write_batch
+    calls = {"n": 0}
+
+    def failing(frame, path, batch_id):
+        real(frame, path, batch_id)
+        calls["n"] += 1
+        if calls["n"] == 2:  # the second micro-batch is written, then the job stops
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(mon, "write_batch", failing)
+    try:
+        mon.start_researcher_counts(folder_stream(spark, src, m.schema, max_files=1), e, out, ckpt)
+    except Exception:
+        pass
+    monkeypatch.setattr(mon, "write_batch", real)
+    mon.start_researcher_counts(folder_stream(spark, src, m.schema, max_files=1), e, out, ckpt)
+    got = sorted(map(tuple, mon.read_researcher_counts(spark, out).collect()))
+    assert got == sorted(map(tuple, count_by_researcher(m, e).collect()))
