@@ -22,6 +22,7 @@ which holds at most k vectors per run.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Hashable
 from dataclasses import dataclass, field
 
@@ -237,6 +238,19 @@ def lloyd_pass(
     return out
 
 
+def same_centers(a: Centers, b: Centers) -> bool:
+    """Ids and values exactly equal, a NaN value equal to a NaN value."""
+    if [cid for cid, _ in a] != [cid for cid, _ in b]:
+        return False
+    for (_, u), (_, v) in zip(a, b):
+        if len(u) != len(v):
+            return False
+        for x, y in zip(u, v):
+            if not (x == y or (math.isnan(x) and math.isnan(y))):
+                return False
+    return True
+
+
 def run_lloyd(
     points: DataFrame,
     initial: dict[Hashable, Centers],
@@ -267,7 +281,7 @@ def run_lloyd(
             run.trace.append((active[key], res.sse))
             new_centers = sorted(res.means.items())
             run.steps += 1
-            stable = until_stable and new_centers == sorted(active[key])
+            stable = until_stable and same_centers(new_centers, sorted(active[key]))
             run.centers = new_centers
             active[key] = new_centers
             if run.steps >= limits[key] or stable:

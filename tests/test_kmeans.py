@@ -110,3 +110,10 @@ def test_no_valid_points_give_empty_results(spark):
     assert run_cluster_job(none_valid).collect() == []
     assert run_recluster_job(none_valid, Model({0: [1.0, 2.0, 3.0]}, {0: 5})).collect() == []
     assert marker_medians(none_valid, ["sample"]).collect() == []
+
+
+def test_until_stable_stops_when_only_nan_centres_remain_unchanged(spark):
+    pts = points_frame(spark, [0, 1, 10, 11, float("nan")])
+    res = km.kmeans(pts, 2, 100, 42, "event_id", dimension=1, until_stable=True)
+    assert res.run.steps < 10  # the NaN cluster's centre stays NaN, which counts as unchanged
+    assert res.run.summary_sizes[-1] == 1
