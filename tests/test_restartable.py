@@ -39,3 +39,17 @@ def test_grouped_kmeans_equals_one_run_per_group(spark):
         a = sorted((r.cluster_id, r.size, tuple(r.center)) for r in got.filter(F.col("sample") == s).collect())
         b = sorted((r.cluster_id, r.size, tuple(r.center)) for r in alone.collect())
         assert a == b
+
+
+def test_daily_counts_replace_an_uncommitted_version(spark, tmp_path):
+    m = measurement_frame(spark)
+    m = m.withColumn("received_at", F.col("received_at") + F.expr("make_interval(0, 0, 0, CAST(event_id % 3 AS INT))"))
+    e = experiment_frame(spark)
+    state = str(tmp_path / "s")
+    first = update_counts_daily(m, e, state, max_days=1)
+    days = sorted(r.d for r in m.select(F.date_format("received_at", "yyyy-MM-dd").alias("d")).distinct().collect())
+    second = days[days.index(first) + 1]
+    # a version written for the next day whose commit never happened (made up for the test)
+    spark.createDataFrame([("Zed", 999)], "researcher string, n_measurements bigint").write.parquet(f"{state}/version={second}")
+    update_counts_daily(m, e, state)
+    assert sorted(map(tuple, read_counts(spark, state).collect())) == sorted(map(tuple, count_by_researcher(m, e).collect()))
