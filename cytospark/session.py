@@ -35,20 +35,25 @@ def local_session(cores: int = 8, app: str = "cytospark") -> SparkSession:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting is used as it is. Only when nothing is set (a local
-    run or a test) is a fresh private folder created and registered.
+    The cluster's setting is used as it is. Only a local session without one
+    gets a fresh private folder: its tasks run on the same machine. On any
+    other master a private folder would be invisible to the executors, so a
+    missing setting is an error there.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not base:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        base = tempfile.mkdtemp(prefix="cytospark-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", base)
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(base)
+        return base
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(base)
-    return base
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(
+                "set spark.checkpoint.dir to a folder that the driver and all executors share "
+                f"(master is {sc.master})"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cytospark-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
