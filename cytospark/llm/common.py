@@ -4,7 +4,7 @@ groups, connected components and hashed words."""
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytospark.session import run_path
@@ -23,6 +23,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def held_out_rows(key: str) -> Column:
+    """True for the third of rows, by a checksum of the key, that models never learn from."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over the whole range (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
