@@ -66,7 +66,7 @@ def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _candidate_links(threshold: float, shortest: int):
-    """Links that connect the likely near copies of one trie branch."""
+    """Links that connect the likely near copies in some branches of one tree."""
     least_equal = (threshold - 4 * np.sqrt(threshold * (1 - threshold) / (TREES * DEPTH))) * TREES * DEPTH
 
     def links(branch: pd.DataFrame) -> pd.DataFrame:
@@ -82,8 +82,9 @@ def _candidate_links(threshold: float, shortest: int):
             same = (labels[1:, :depth] == labels[:-1, :depth]).all(axis=1)
             bounds = np.flatnonzero(np.concatenate([[True], ~same, [True]]))
             left, right = [], []
-            for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-                if end - start < 2 or (root[start:end] == root[start]).all():
+            several = np.flatnonzero(np.diff(bounds) > 1)
+            for start, end in zip(bounds[several], bounds[several + 1], strict=True):
+                if (root[start:end] == root[start]).all():
                     continue
                 for i in range(start, end - 1):
                     rest = np.flatnonzero((root[i + 1 : end] != root[i]) & (not across or own[i + 1 : end] != own[i]))
@@ -172,9 +173,13 @@ def near_duplicates(
         .select("content", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
         .withColumn("branch", F.expr(f"xxhash64(tree, substring(signature, tree * {2 * DEPTH} + 1, {2 * shortest}))"))
     )
+    # Small branches of one tree are compared together: a task call for each would cost more than its work.
+    slices = 1 + texts.count() // BLOCK
+    small = F.pmod("branch", F.lit(slices))
     candidates = (
         blocked(branches, "branch", "content", BLOCK)
-        .groupBy("branch", "left_block", "right_block")
+        .withColumn("slice", F.when(F.col("right_block") == 0, small).otherwise(F.col("branch")))
+        .groupBy("tree", "slice", "left_block", "right_block")
         .applyInPandas(_candidate_links(threshold, shortest), "a string, b string")
     )
     groups = components(candidates, "jaccard-candidates")
