@@ -31,7 +31,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cytospark.session import session_conf
 
 from cytospark.functions.distance import (
     MAX_DISTANCE,
@@ -167,17 +166,14 @@ class RunResult:
     steps: int = 0
 
 
-def prepare_points(points: DataFrame) -> DataFrame:
+def prepare_points(points: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread and persist the points that every step scans again.
 
-    A source with fewer partitions than the cluster has cores is spread
-    round-robin first; a large source keeps its own partitioning.
+    They are dealt evenly to ``partitions``, by default as many as the session
+    has shuffle partitions, so that every scan keeps all tasks equally busy.
     """
-    spark = points.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if points.rdd.getNumPartitions() < parallelism:
-        points = points.repartition(parallelism)
-    return points.persist(StorageLevel.MEMORY_AND_DISK)
+    partitions = partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return points.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def lloyd_pass(
@@ -223,10 +219,7 @@ def lloyd_pass(
         F.expr(f"SUM(CASE WHEN cluster <> {UNASSIGNED} THEN dist * dist END)").alias("sse"),
         *[F.expr(f"SUM(v[{j}])").alias(f"s{j}") for j in range(width)],
     )
-    # The step's shuffle carries a few partial rows per task, so adaptive
-    # re-planning has nothing to coalesce or split; it only adds latency.
-    with session_conf(points.sparkSession, spark__sql__adaptive__enabled="false"):
-        rows = grouped.collect()
+    rows = grouped.collect()
     out: dict[Hashable, PassResult] = {key: PassResult({}, {}, 0.0) for key in keys}
     for r in rows:
         key = keys[r["run"]]

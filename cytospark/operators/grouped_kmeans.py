@@ -11,11 +11,9 @@ cluster whatever the number or size of the groups:
   joined to the points, one match per point; distances are unrolled
   arithmetic, compiled once since the centres are data; new centres come from
   a grouped aggregate with map-side partial sums;
-- the centre table of each step is checkpointed, so the plan does not grow.
-
-The centre table is broadcast when its row count is below a checked bound;
-beyond that it is joined by a shuffle, and adaptive execution splits the
-partitions of oversized groups.
+- the centre table of each step is stored, so the plan does not grow and Spark
+  knows the table's size: it broadcasts a small one and shuffles a large one,
+  and adaptive execution then splits the partitions of oversized groups.
 """
 
 from __future__ import annotations
@@ -25,10 +23,15 @@ from pyspark.sql import functions as F
 
 from cytospark.functions.distance import UNASSIGNED, nearest_sql
 from cytospark.operators.clustering import draw_key
-from cytospark.session import session_conf
+from cytospark.session import run_path
+
 
-# Centre rows up to which the packed centre table is broadcast.
-BROADCAST_CENTER_ROWS = 200_000
+def _stored(centers: DataFrame) -> DataFrame:
+    """Write the centres and read them back, so that Spark knows the table's
+    size when it picks the join."""
+    path = run_path(centers.sparkSession, "group-centres")
+    centers.write.parquet(path)
+    return centers.sparkSession.read.schema(centers.schema).parquet(path)
 
 
 def initial_group_centers(points: DataFrame, group: str, k: int, seed: int, id_col: str) -> DataFrame:
@@ -38,7 +41,7 @@ def initial_group_centers(points: DataFrame, group: str, k: int, seed: int, id_c
     return ranked.select(group, (F.col("_rn") - 1).cast("int").alias("cluster_id"), F.col("features").alias("center"))
 
 
-def _assign(points: DataFrame, centers: DataFrame, group: str, dimension: int, broadcast: bool, k: int) -> DataFrame:
+def _assign(points: DataFrame, centers: DataFrame, group: str, dimension: int, k: int) -> DataFrame:
     """Each point's nearest centre of its own group.
 
     A group's centres (ids -1 and 0..k-1, at most one each) are packed into
@@ -51,8 +54,6 @@ def _assign(points: DataFrame, centers: DataFrame, group: str, dimension: int, b
     packed = centers.groupBy(group).agg(
         *[F.first(F.when(F.col("cluster_id") == cid, F.col("center")), ignorenulls=True).alias(slot) for cid, slot in zip(ids, slots)]
     )
-    if broadcast:
-        packed = F.broadcast(packed)
     joined = points.join(packed, group, "left")
     dists = []
     for slot in slots:
@@ -80,18 +81,11 @@ def grouped_kmeans(
     final assignment, per group."""
     pts = points.select(group, id_col, "features").persist()
     try:
-        centers = initial_group_centers(pts, group, k, seed, id_col).checkpoint(eager=True)
-        # centres never outnumber their first draw (a group has at most k,
-        # plus an unassigned cluster), so one count bounds every step
-        broadcast = centers.count() * 2 <= BROADCAST_CENTER_ROWS
-        # With a broadcast centre table the only shuffle carries partial sums;
-        # with a shuffled join, adaptive execution stays on to split the
-        # partitions of oversized groups.
-        adaptive = "false" if broadcast else "true"
-        with session_conf(points.sparkSession, spark__sql__adaptive__enabled=adaptive):
-            for _ in range(iterations):
-                step = _update(_assign(pts, centers, group, dimension, broadcast, k), group, dimension)
-                centers = step.select(group, "cluster_id", "center").checkpoint(eager=True)
-            return _update(_assign(pts, centers, group, dimension, broadcast, k), group, dimension).checkpoint(eager=True)
+        centers = initial_group_centers(pts, group, k, seed, id_col)
+        centers = _stored(centers)
+        for _ in range(iterations):
+            step = _update(_assign(pts, centers, group, dimension, k), group, dimension)
+            centers = _stored(step.select(group, "cluster_id", "center"))
+        return _stored(_update(_assign(pts, centers, group, dimension, k), group, dimension))
     finally:
         pts.unpersist()

@@ -30,9 +30,8 @@ def score_points(points: DataFrame, model: Model, dimension: int, features: str
 
 
 def rank_by_distance(scored: DataFrame, id_col: str) -> DataFrame:
-    """Assigned points numbered within their cluster from 1 by distance, then id.
+    """Assigned points numbered within their cluster from 1 by distance, then id."""
 
-    Persisted; unpersist when done."""
     assigned = scored.filter(F.col("distance") < F.lit(MAX_DISTANCE))
     return group_row_number(assigned, ["cluster_id"], [F.col("distance").asc(), F.col(id_col).asc()], name="rank")
 

@@ -12,10 +12,11 @@ window for every row.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cytospark.session import run_path
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Join on ``keys`` with null equal to null; the right side's key columns
@@ -28,23 +29,13 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(renamed, cond).drop(*[f"_rk_{k}" for k in keys])
 
 
-# Sorted, tagged rows kept in memory while a ranking is in use; both the
-# pieces table and the numbered rows read them, so the sort runs once.
-_CACHED: list[DataFrame] = []
-
-
-def release_cached_rankings() -> None:
-    """Drop the cached sorted rows of every ranking built so far. Call it once
-    the rankings' results have been written or checkpointed."""
-    while _CACHED:
-        _CACHED.pop().unpersist()
-
-
 def _numbered_pieces(frame: DataFrame, by: list[str], order: list[Column], partitions: int | None):
     """Rows range-partitioned and sorted on (by, order), tagged with their
-    task and a position that increases in sorted order (persisted), and the
-    per-(task, group) pieces: row count, first position, rows of the group in
-    earlier tasks."""
+    task and a position that increases in sorted order, and the per-(task,
+    group) pieces: row count, first position, rows of the group in earlier
+    tasks. The tagged rows are stored in the shared folder and both results
+    read them from there: sorting anew could draw other range bounds, and the
+    pieces would no longer fit the rows."""
     spark = frame.sparkSession
     n = partitions or max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
@@ -52,8 +43,9 @@ def _numbered_pieces(frame: DataFrame, by: list[str], order: list[Column], parti
     keys = [F.col(b) for b in by] + list(order)
     ranged = frame.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = ranged.withColumn("_task", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    _CACHED.append(tagged)
+    path = run_path(spark, "ranking")
+    tagged.write.parquet(path)
+    tagged = spark.read.schema(tagged.schema).parquet(path)
     pieces = tagged.groupBy("_task", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(*by).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
@@ -69,7 +61,7 @@ def group_row_number(
 ) -> DataFrame:
     """Add ``name``: the 1-based row number within each ``by`` group in
     ``order`` (ascending columns; ties beyond ``order`` are rows that are
-    interchangeable). The rows are persisted; the join with the small pieces
+    interchangeable). The rows are stored once; the join with the small pieces
     table is keyed by (task, group), so a large group is still spread over
     many tasks.
     """

@@ -21,11 +21,7 @@ from cytospark.schema import (
     MARKERS,
     check_clustering,
     mask_channels,
-    panel_problem,
 )
-
-# Analysis settings are read to the driver; their number is checked.
-MAX_PANELS = 1000
 from cytospark.plans import expected_sql as _ref
 from cytospark.session import run_path
 from cytospark.sources import sinks, tables
@@ -165,54 +161,55 @@ def cluster_stability(spark: SparkSession, folder: str) -> DataFrame:
     return both.groupBy("cluster_a", "cluster_b").agg(F.count(F.lit(1)).alias("n"))
 
 
+PANELS_PER_SCAN = 50
+
+
+def panel_faults() -> F.Column:
+    """Every rule that a row of analysis settings breaks, as text; empty for valid settings."""
+    mask = F.coalesce(F.col("mask"), F.lit(""))
+    past_end = F.substring(mask, F.lit(len(MARKERS) + 1), F.greatest(F.length(mask), F.lit(1)))
+    return F.concat_ws(
+        "; ",
+        F.when(~mask.contains("1"), "the mask selects no marker"),
+        F.when(past_end.contains("1"), f"the mask selects a position after marker {len(MARKERS) - 1}"),
+        F.when(F.coalesce(F.col("k"), F.lit(0)) < 1, "k is below 1"),
+        F.when(F.coalesce(F.col("iterations"), F.lit(0)) < 1, "iterations is below 1"),
+    )
+
+
+def panel_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis settings that ``run_panels`` leaves out, each with all its faults."""
+    settings = tables.panels(spark, folder).select("panel_name", "mask", "k", "iterations", panel_faults().alias("reason"))
+    return settings.filter(F.col("reason") != "")
+
+
 def run_panels(spark: SparkSession, folder: str) -> DataFrame:
-    """The cluster job for every valid analysis setting; invalid settings go
-    to a rejection report (written next to the models) with a reason.
-
-    All settings share every scan: the points carry all fourteen markers and
-    each run reads its own channels from the rows where they are present."""
-    settings = tables.panels(spark, folder).select("panel_name", "mask", "k", "iterations").limit(MAX_PANELS + 1).collect()
-    if len(settings) > MAX_PANELS:
-        raise ValueError(f"more than {MAX_PANELS} panels")
+    """The cluster job for every valid analysis setting; ``panel_rejections``
+    reports the others.
+
+    Settings share scans, ``PANELS_PER_SCAN`` at a time: the points carry all
+    fourteen markers and each run reads its own channels from the rows where
+    they are present. Each model is written as text, all of them as one table."""
+    from cytospark.operators.measurements import gate_valid
+
     out = run_path(spark, "panels")
-    rejected, by_channels = [], {}
-    for p in settings:
-        problem = panel_problem(p.mask, p.k, p.iterations)
-        if problem:
-            rejected.append((p.panel_name, p.mask, p.k, p.iterations, problem))
-        else:
-            by_channels.setdefault(tuple(mask_channels(p.mask)), []).append(p)
-    spark.createDataFrame(rejected, "panel_name string, mask string, k int, iterations int, reason string").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/rejected")
-    valid = [p for group in by_channels.values() for p in group]
-    models = []
-    if valid:
-        from cytospark.operators.measurements import gate_valid
-
-        wide = gate_valid(tables.measurements(spark, folder)).select(
-            "event_id", F.array(*[F.col(m).cast("double") for m in MARKERS]).alias("features")
-        )
+    valid = tables.panels(spark, folder).filter(panel_faults() == "").orderBy("panel_name").collect()
+    wide = gate_valid(tables.measurements(spark, folder)).select(
+        "event_id", F.array(*[F.col(m).cast("double") for m in MARKERS]).alias("features")
+    )
+    schema = "panel_name string, cluster_id int, size bigint, center array<double>"
+    spark.createDataFrame([], schema).write.parquet(f"{out}/all")
+    for start in range(0, len(valid), PANELS_PER_SCAN):
+        batch = valid[start : start + PANELS_PER_SCAN]
         configs = {
-            p.panel_name: ([MARKERS.index(c) for c in mask_channels(p.mask)], p.k, DEFAULT_SEED, p.iterations) for p in valid
+            p.panel_name: ([MARKERS.index(c) for c in mask_channels(p.mask)], p.k, DEFAULT_SEED, p.iterations) for p in batch
         }
         runs = km.kmeans_over_channels(wide, configs, "event_id")
-        for p in valid:
-            r = runs[p.panel_name]
-            model = km.model_frame(spark, r.summary_sizes, r.summary_means)
-            sinks.write_model_tsv(model, f"{out}/models/{p.panel_name}")
-            models.append(model.withColumn("panel_name", F.lit(p.panel_name)))
-    if not models:
-        return spark.createDataFrame([], "panel_name string, cluster_id int, size bigint, center array<double>")
-    result = models[0]
-    for m in models[1:]:
-        result = result.unionByName(m)
-    return result.select("panel_name", "cluster_id", "size", "center")
-
-
-def rejected_panels(spark: SparkSession, run_folder: str) -> DataFrame:
-    """The rejection report that ``run_panels`` wrote under ``run_folder``."""
-    return spark.read.parquet(f"{run_folder}/rejected")
+        for name, run in runs.items():
+            model = km.model_frame(spark, run.summary_sizes, run.summary_means)
+            sinks.write_model_tsv(model, f"{out}/models/{name}")
+            model.select(F.lit(name).alias("panel_name"), "cluster_id", "size", "center").write.mode("append").parquet(f"{out}/all")
+    return spark.read.schema(schema).parquet(f"{out}/all")
 
 
 # ---------------------------------------------------------------------------

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from cytospark.functions.gate import valid_scatter
 from cytospark.functions.names import researcher_names
 from cytospark.operators import clustering as km
+from cytospark.plans.outliers import survivors_of_trim
 from cytospark.schema import DEFAULT_ITERATIONS, DEFAULT_K, DEFAULT_MASK, DEFAULT_SEED, check_clustering
 from cytospark.sources import csv, sinks, tables
 from cytospark.sources.lines import read_text_lines
-from cytospark.sources.models import scan_cluster_models
+from cytospark.sources.models import collect_model, read_model_text, scan_cluster_models
 
 
 def write_quarantine(bad: DataFrame, path: str | None) -> None:
@@ -101,6 +102,31 @@ def cluster_job_on_files(spark: SparkSession, measurement_dir: str, **params) ->
     return cluster_job_on_lines(read_text_lines(spark, measurement_dir), **params)
 
 
+def recluster_job_on_lines(
+    lines: DataFrame,
+    model_dir: str,
+    mask: str = DEFAULT_MASK,
+    k: int = DEFAULT_K,
+    iterations: int = DEFAULT_ITERATIONS,
+    seed: int = DEFAULT_SEED,
+    output: str | None = None,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """The recluster job over measurement CSV lines and a model saved as text in ``model_dir``."""
+    channels = check_clustering(mask, k, iterations)
+    model = collect_model(read_model_text(lines.sparkSession, model_dir))
+    model.require_dimension(len(channels))
+    points, bad = csv_points(lines, mask)
+    write_quarantine(bad, quarantine)
+    survivors = survivors_of_trim(points, model, len(channels), id_col="point_key")
+    result = km.kmeans(survivors, k, iterations, seed, "point_key", dimension=len(channels)).model
+    if output:
+        sinks.write_model_tsv(result, output)
+    else:
+        result.orderBy("cluster_id").limit(100).show(100, truncate=False)
+    return result
+
+
 def scan_cluster_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved model of the ``cluster_models`` table, typed."""
     return scan_cluster_models(tables.cluster_models(spark, folder))

@@ -18,6 +18,7 @@ from cytospark.session import run_path
 from cytospark.sources import sinks, tables
 
 COUNTS_SCHEMA = "researcher string, n_measurements bigint"
+COMMIT_SCHEMA = "version int, day string, n_rows bigint"
 
 
 def _committed(spark: SparkSession, commits: str, schema: str) -> list:
@@ -40,61 +41,65 @@ def update_counts_daily(
     experiments: DataFrame,
     state: str,
     max_days: int | None = None,
-) -> str | None:
-    """Process received days in date order after the last committed one.
-
-    For each day: count that day's valid rows per researcher, upsert them
-    into the previous version of the counts table (a full outer join on the
-    name adding counts), write the new version under ``version=<day>``, then
-    commit the day. Returns the last committed day. ``max_days`` stops early
-    (as if the job were stopped), for a later run to resume.
+) -> int | None:
+    """Bring the counts up to date with all received days that are new or have changed.
+
+    Files can still arrive for a day that was counted before, so each commit
+    records the day's number of rows, and a day with another number now is
+    counted again. For each such day: count its valid rows per researcher,
+    store these counts, add their difference from the day's earlier counts to
+    the previous version of the counts table, write the new version, then
+    commit. Returns the last committed version. ``max_days`` stops early (as
+    if the job were stopped), for a later run to resume.
     """
     spark = measurements.sparkSession
-    commits = f"{state}/commits"
-    done = _committed(spark, commits, "day string")
-    last = max((r.day for r in done), default=None)
+    last, days_done = _counted_days(spark, state)
     day_col = F.date_format(F.col("received_at").cast("timestamp"), "yyyy-MM-dd")
-    days_q = measurements.select(day_col.alias("day")).distinct()
-    if last is not None:
-        days_q = days_q.filter(F.col("day") > last)
-    days = [r.day for r in days_q.orderBy("day").collect()]
+    received = measurements.groupBy(day_col.alias("day")).agg(F.count(F.lit(1)).alias("n_rows")).orderBy("day").collect()
+    changed = [(r.day, r.n_rows) for r in received if days_done.get(r.day, (0, 0))[1] != r.n_rows]
     tokens = attr.explode_researchers(experiments).groupBy("sample", "researcher").agg(F.count(F.lit(1)).alias("n_tokens")).persist()
     ts_type = measurements.schema["received_at"].dataType.simpleString()
-    for i, day in enumerate(days):
-        if max_days is not None and i >= max_days:
-            break
+    for day, n_rows in changed[:max_days]:
         # a typed range on the column itself reaches the Parquet scan, where
         # row-group statistics skip the other days' rows
         start = F.lit(f"{day} 00:00:00").cast(ts_type)
         end = start + F.expr("INTERVAL 1 DAY")
         todays = measurements.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
-        per_sample = attr.valid_counts_by_sample(todays)
-        delta = tokens.join(per_sample, "sample").groupBy("researcher").agg(
-            F.sum(F.col("n_tokens") * F.col("n_valid")).cast("bigint").alias("d")
-        )
-        if last is None:
-            current = delta.select("researcher", F.col("d").alias("n_measurements"))
-        else:
-            previous = spark.read.schema(COUNTS_SCHEMA).parquet(f"{state}/version={last}")
-            current = previous.join(delta, "researcher", "full_outer").select(
-                "researcher",
-                (F.coalesce("n_measurements", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("n_measurements"),
-            )
-        current.write.mode("overwrite").parquet(f"{state}/version={day}")
-        spark.createDataFrame([(day,)], "day string").write.mode("append").parquet(commits)
-        last = day
+        version = 0 if last is None else last + 1
+        tokens.join(attr.valid_counts_by_sample(todays), "sample").groupBy("researcher").agg(
+            F.sum(F.col("n_tokens") * F.col("n_valid")).cast("bigint").alias("n_measurements")
+        ).write.mode("overwrite").parquet(f"{state}/day-counts/version={version}")
+        current = _read_version(spark, f"{state}/day-counts", version)
+        if day in days_done:
+            earlier = _read_version(spark, f"{state}/day-counts", days_done[day][0])
+            current = current.unionByName(earlier.withColumn("n_measurements", -F.col("n_measurements")))
+        if last is not None:
+            current = current.unionByName(_read_version(spark, f"{state}/counts", last))
+        current.groupBy("researcher").agg(F.sum("n_measurements").cast("bigint").alias("n_measurements")).write.mode(
+            "overwrite"
+        ).parquet(f"{state}/counts/version={version}")
+        spark.createDataFrame([(version, day, n_rows)], COMMIT_SCHEMA).write.mode("append").parquet(f"{state}/commits")
+        last = version
     tokens.unpersist()
     return last
 
 
+def _counted_days(spark: SparkSession, state: str) -> tuple[int | None, dict[str, tuple[int, int]]]:
+    """The last committed version, and each day's latest version and number of rows."""
+    done = sorted(_committed(spark, f"{state}/commits", COMMIT_SCHEMA), key=lambda r: r.version)
+    return (done[-1].version if done else None), {r.day: (r.version, r.n_rows) for r in done}
+
+
+def _read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{path}/version={version}")
+
+
 def read_counts(spark: SparkSession, state: str) -> DataFrame:
-    """The counts table as of the last committed day."""
-    done = _committed(spark, f"{state}/commits", "day string")
-    if not done:
+    """The counts table as of the last commit."""
+    last, _ = _counted_days(spark, state)
+    if last is None:
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    last = max(r.day for r in done)
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{state}/version={last}")
-    return counts.filter(F.col("n_measurements") > 0)
+    return _read_version(spark, f"{state}/counts", last).filter(F.col("n_measurements") > 0)
 
 
 def incremental_researcher_counts(spark: SparkSession, folder: str) -> DataFrame:

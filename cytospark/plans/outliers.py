@@ -14,7 +14,6 @@ from cytospark.functions.distance import MAX_DISTANCE
 from cytospark.operators import clustering as km
 from cytospark.operators import outliers as ol
 from cytospark.operators import stats
-from cytospark.operators.ranking import release_cached_rankings
 from cytospark.operators.measurements import mask_features as to_points
 from cytospark.schema import (
     DEFAULT_ITERATIONS,
@@ -40,9 +39,7 @@ def survivors_of_trim(points: DataFrame, model: Model, dimension: int, id_col: s
     follows scans a stored table instead of re-running the ranking."""
     scored = ol.score_points(points, model, dimension)
     kept = ol.trim_outliers(scored, id_col, keep).select(*points.columns)
-    stored = kept.checkpoint(eager=True)
-    release_cached_rankings()
-    return stored
+    return kept.checkpoint(eager=True)
 
 
 def run_recluster_job(
@@ -135,10 +132,7 @@ def outlier_counts_per_sample(spark: SparkSession, folder: str, model_name: str
     """Points kept and trimmed per sample by the trim against a saved model."""
     model, points = _bench_points(spark, folder, model_name, keep=["sample"])
     scored = ol.score_points(points, model, 3)
-    ranked = ol.rank_by_distance(scored, "event_id")
-    kept = ranked.filter(F.col("rank") < F.col("model_size") * F.lit(DEFAULT_KEEP)).groupBy("sample").agg(
-        F.count(F.lit(1)).alias("n_kept")
-    )
+    kept = ol.trim_outliers(scored, "event_id").groupBy("sample").agg(F.count(F.lit(1)).alias("n_kept"))
     total = scored.groupBy("sample").agg(F.count(F.lit(1)).alias("n_points"))
     return total.join(kept, "sample", "left").select(
         "sample",

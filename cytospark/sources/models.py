@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from cytospark.functions.names import strip_control_and_space
 
-# A model is carried into query plans as literals, so its size is bounded.
-MAX_MODEL_CENTERS = 4096
-
 
 def _strict(value, text, what: str):
     """Fail the job when non-empty text does not parse."""
@@ -77,12 +74,9 @@ class Model:
 def collect_model(typed: DataFrame) -> Model:
     """Bring a typed model (cluster_id, size, center) to the driver.
 
-    Models have one row per cluster; the row count is checked before the
-    collect so that an unbounded table is never pulled in.
+    A model has one row per cluster, so it grows with k and not with the data.
     """
-    rows = typed.select("cluster_id", "size", "center").limit(MAX_MODEL_CENTERS + 1).collect()
-    if len(rows) > MAX_MODEL_CENTERS:
-        raise ValueError(f"model has more than {MAX_MODEL_CENTERS} centres")
+    rows = typed.select("cluster_id", "size", "center").collect()
     centers: dict[int, list[float]] = {}
     sizes: dict[int, int] = {}
     for r in rows:

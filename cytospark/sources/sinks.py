@@ -22,14 +22,10 @@ def counts_lines(counts: DataFrame, name: str = "researcher", count: str = "n_me
 def model_lines(model: DataFrame) -> DataFrame:
     """``cluster_id<TAB>size<TAB>v1...<TAB>vd`` text per cluster, by id.
 
-    A model has one row per cluster; its size is checked, the rows are
+    A model has one row per cluster; the rows are
     formatted on the driver (doubles in shortest round-trip form) and written
     from a single partition in id order."""
-    from cytospark.sources.models import MAX_MODEL_CENTERS
-
-    rows = model.select("cluster_id", "size", "center").limit(MAX_MODEL_CENTERS + 1).collect()
-    if len(rows) > MAX_MODEL_CENTERS:
-        raise ValueError(f"model has more than {MAX_MODEL_CENTERS} centres")
+    rows = model.select("cluster_id", "size", "center").collect()
     text = [
         "\t".join([str(r.cluster_id), str(r.size), *[shortest_double_text(v) for v in r.center]])
         for r in sorted(rows, key=lambda r: r.cluster_id)
@@ -48,9 +44,10 @@ def write_counts_tsv(counts: DataFrame, path: str) -> None:
     """Write researcher counts as ``researcher<TAB>count`` lines, count
     descending, then name ascending by UTF-8 bytes.
 
-    The result is one file, so one task writes it; the rows are sorted inside
+    The result is one file, so one task writes it, after all tasks have
+    counted; the rows are sorted inside
     that single partition, which spares the sampling pass of a global sort."""
-    single = counts.coalesce(1).sortWithinPartitions(F.col("n_measurements").desc(), F.col("researcher").asc())
+    single = counts.repartition(1).sortWithinPartitions(F.col("n_measurements").desc(), F.col("researcher").asc())
     write_ordered_text(counts_lines(single), path)
 
 

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A Parquet table ``<folder>/<name>.parquet`` (or a folder of such files
-    arriving over time) read as a stream, with the table's own schema."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """The table ``<folder>/<name>.parquet`` read as a stream, with its own schema.
+
+    A table stored as a folder is followed as files are added to it. One
+    stored as a single file is picked out of ``folder`` by its name, since a
+    stream cannot start at a file.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.getFileStatus(location).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def folder_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
@@ -68,6 +74,3 @@ def run(writer: DataStreamWriter, checkpoint: str, once: bool = True) -> Streami
         if query.exception() is not None:
             raise query.exception()
     return query
-
-
-BatchFunction = Callable[[DataFrame, int], None]

@@ -168,16 +168,21 @@ def stream_events_per_sample_hour(spark: SparkSession, folder: str) -> DataFrame
 
 def start_cluster_counts(stream: DataFrame, centers, dimension: int, mask: str, output: str, checkpoint: str, once: bool = True):
     """Assign streaming points to literal centres and keep a count per
-    cluster (state: one row per cluster); the whole table is rewritten
-    after every micro-batch."""
+    cluster (state: one row per cluster); each micro-batch writes the whole
+    table as a new version, so readers always find one."""
     points = mask_features(stream, mask)
     counts = assign_nearest(points, centers, dimension).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(
-        lambda df, i: df.coalesce(1).write.mode("overwrite").parquet(output)
+        lambda df, i: write_batch(df.coalesce(1), output, i)
     )
     return run(writer, checkpoint, once)
 
 
+def read_cluster_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The counts as of the latest micro-batch."""
+    return latest_per_key(read_batches(spark, output, "cluster_id int, n bigint, batch_id long"), ["cluster_id"], ["n"])
+
+
 def stream_cluster_counts(spark: SparkSession, folder: str, model_name: str = "facility_default_k10") -> DataFrame:
     """Running counts per cluster of a saved model over streamed measurements."""
     base = run_path(spark, "stream-cluster-counts")
@@ -186,7 +191,7 @@ def stream_cluster_counts(spark: SparkSession, folder: str, model_name: str = "f
     start_cluster_counts(
         table_stream(spark, folder, "measurements"), model.as_pairs(), 3, DEFAULT_MASK, f"{base}/out", f"{base}/checkpoint"
     )
-    return spark.read.parquet(f"{base}/out")
+    return read_cluster_counts(spark, f"{base}/out")
 
 
 # ---------------------------------------------------------------------------

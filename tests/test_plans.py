@@ -38,7 +38,7 @@ def test_cluster_counts_stream_over_batches_and_restart(spark, tmp_path):
     mon.start_cluster_counts(folder_stream(spark, src, m.schema, max_files=1), centers, 3, "00110001000000", out, ckpt)
     m.filter("event_id = 8").coalesce(1).write.mode("append").parquet(src)  # a repeat arrives later
     mon.start_cluster_counts(folder_stream(spark, src, m.schema, max_files=1), centers, 3, "00110001000000", out, ckpt)
-    got = {r.cluster_id: r.n for r in spark.read.parquet(out).collect()}
+    got = {r.cluster_id: r.n for r in mon.read_cluster_counts(spark, out).collect()}
     assert sum(got.values()) == 5  # four valid points, one repeated
 
 

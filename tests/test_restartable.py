@@ -47,9 +47,16 @@ def test_daily_counts_replace_an_uncommitted_version(spark, tmp_path):
     e = experiment_frame(spark)
     state = str(tmp_path / "s")
     first = update_counts_daily(m, e, state, max_days=1)
-    days = sorted(r.d for r in m.select(F.date_format("received_at", "yyyy-MM-dd").alias("d")).distinct().collect())
-    second = days[days.index(first) + 1]
     # a version written for the next day whose commit never happened (made up for the test)
-    spark.createDataFrame([("Zed", 999)], "researcher string, n_measurements bigint").write.parquet(f"{state}/version={second}")
+    spark.createDataFrame([("Zed", 999)], "researcher string, n_measurements bigint").write.parquet(f"{state}/counts/version={first + 1}")
     update_counts_daily(m, e, state)
     assert sorted(map(tuple, read_counts(spark, state).collect())) == sorted(map(tuple, count_by_researcher(m, e).collect()))
+
+
+def test_a_file_that_arrives_later_on_a_counted_day_counts_once(spark, tmp_path):
+    m, e = measurement_frame(spark), experiment_frame(spark)
+    state = str(tmp_path / "s")
+    update_counts_daily(m.filter("event_id <= 4"), e, state)
+    for _ in range(2):  # the second run finds nothing new
+        update_counts_daily(m, e, state)
+    assert sorted(map(tuple, read_counts(spark, state).collect())) == sorted(map(tuple, count_by_researcher(m, e).collect()))
