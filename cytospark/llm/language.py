@@ -108,10 +108,14 @@ def fit_languages(
     driver receives n-gram counts, no texts.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
+    rows = rows.withColumn("draw", F.xxhash64("text"))
+    # Hashes are spread evenly, so the lowest ones of a common language lie below a share of the range.
+    numbers = rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    share = F.least(F.lit(1.0), 2.0 * texts_per_language / F.col("texts"))
+    limits = numbers.select("lang", ((share - 0.5) * 2.0**64).cast("long").alias("limit"))
+    low = rows.join(limits, "lang").where("draw <= limit").dropDuplicates(["lang", "draw"])
     drawn = Window.partitionBy("lang").orderBy("draw")
-    ids = rows.select("lang", F.xxhash64("text").alias("draw")).distinct()
-    ids = ids.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= texts_per_language)
-    chosen = rows.withColumn("draw", F.xxhash64("text")).join(F.broadcast(ids), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+    chosen = low.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= texts_per_language)
     sample = chosen.select("lang", "text").mapInPandas(_training_counts, "lang string, features array<int>, counts array<int>")
     found = sorted(sample.collect(), key=lambda r: (r.lang, r.features, r.counts))
     counts = np.zeros((len(found), FEATURES), np.float32)
