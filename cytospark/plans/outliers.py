@@ -271,12 +271,17 @@ SELECT sample, count(*) AS n_points, count(kept.pid) AS n_kept, count(*) - count
 FROM scored LEFT JOIN kept USING (pid) GROUP BY sample
 """
 
-_SURVIVORS = f"""
-  WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_BENCH})
+
+def recluster_sql(points: str, model: str = _BENCH) -> str:
+    """The recluster job over ``points``, a query with (pid, event_id, f), and a saved model."""
+    survivors = f"""
+  WITH pts AS MATERIALIZED ({points}), m AS MATERIALIZED ({model})
   SELECT row_number() OVER () AS pid, event_id AS key, f FROM ({_RANKED_BENCH}) WHERE rank < model_size * CAST(0.9 AS DOUBLE)
 """
+    return _ref.kmeans(survivors, 10, 10)
+
 
-RECLUSTER_WITHOUT_OUTLIERS_SQL = _ref.kmeans(_SURVIVORS, 10, 10)
+RECLUSTER_WITHOUT_OUTLIERS_SQL = recluster_sql(_ref.POINTS)
 
 CLUSTER_SSE_SQL = f"""
 WITH pts AS MATERIALIZED ({_ref.POINTS}), m AS MATERIALIZED ({_FACILITY})
