@@ -113,7 +113,7 @@ def fit_languages(
     numbers = rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
     share = F.least(F.lit(1.0), 2.0 * texts_per_language / F.col("texts"))
     limits = numbers.select("lang", ((share - 0.5) * 2.0**64).cast("long").alias("limit"))
-    low = rows.join(limits, "lang").where("draw <= limit").dropDuplicates(["lang", "draw"])
+    low = rows.join(F.broadcast(limits), "lang").where("draw <= limit").dropDuplicates(["lang", "draw"])
     drawn = Window.partitionBy("lang").orderBy("draw")
     chosen = low.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= texts_per_language)
     sample = chosen.select("lang", "text").mapInPandas(_training_counts, "lang string, features array<int>, counts array<int>")
