@@ -3,7 +3,8 @@
 A text becomes a normalised TF-IDF vector of its hashed letter n-grams. Each
 language has several centroids, found by clustering its training texts, since
 one language is written in many ways. The nearest centroid by cosine names the
-language; a text too far from all of them is rejected.
+language. A text is rejected if it is farther from it than the language's own
+training texts are from each other.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ FEATURES = 1 << 13
 CENTROIDS = 3
 TEXTS_PER_LANGUAGE = 400
 UNKNOWN = "und"
-LEAST_SIMILARITY = 0.02
+LEAST_SIMILARITY = 0.02  # whatever the training texts say
+FARTHEST, ROOM = 0.005, 0.5  # share of training texts ignored as outliers; part of the next one's similarity that is enough
+FULL_LENGTH = 150  # different n-grams; with fewer, similarity falls with the square root of their number
 _LETTERS = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
@@ -46,9 +49,9 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
 class LanguageModel:
     """Centroids of the known languages over TF-IDF features."""
 
-    def __init__(self, languages: list[str], centroids: np.ndarray, weights: np.ndarray, least: float):
+    def __init__(self, languages: list[str], centroids: np.ndarray, weights: np.ndarray, least: np.ndarray, floor: float):
         self.languages, self.centroids = languages, centroids.astype(np.float32)
-        self.weights, self.least = weights.astype(np.float32), least
+        self.weights, self.least, self.floor = weights.astype(np.float32), least, floor
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
         return _normalised(np.log1p(counts) * self.weights)
@@ -61,13 +64,29 @@ class LanguageModel:
         near = self.centroids @ self.vector(counts)
         best = int(near.argmax())
         score = float(min(max(near[best], 0.0), 1.0))
-        return self.languages[best], score, score >= self.least
+        return self.languages[best], score, bool(score >= max(self.floor, self.least[best] * _fullness((counts > 0).sum())))
 
 
 def _normalised(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
 
 
+def _fullness(ngrams):
+    """How similar a text with so many different n-grams can be expected to be, against a long one."""
+    return np.sqrt(np.minimum(ngrams / FULL_LENGTH, 1.0))
+
+
+def similarity_to_others(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Cosine of each text to its language's nearest centroid, had the text itself not been in it."""
+    near = vectors @ centres.T
+    nearest = near.argmax(axis=1)
+    sums = np.array([vectors[nearest == i].sum(axis=0) for i in range(len(centres))])
+    rest = sums[nearest] - vectors
+    alone = np.bincount(nearest, minlength=len(centres))[nearest] == 1
+    near[np.arange(len(vectors)), nearest] = np.where(alone, 0.0, (_normalised(rest) * vectors).sum(axis=1))
+    return near.max(axis=1)
+
+
 def cluster_centroids(vectors: np.ndarray, k: int, steps: int = 10) -> np.ndarray:
     """Spherical k-means from centres that lie far apart."""
     centres = [_normalised(vectors.mean(axis=0))]
@@ -105,7 +124,8 @@ def fit_languages(
     """Fit on at most ``texts_per_language`` texts of each language, drawn by a hash of the text.
 
     Rows with a null language or a text without letters are left out. The
-    driver receives n-gram counts, no texts.
+    driver receives n-gram counts, no texts. How near a text must be follows for
+    each language from these texts; it is never under ``least_similarity``.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     rows = rows.withColumn("draw", F.xxhash64("text"))
@@ -123,13 +143,16 @@ def fit_languages(
         counts[i, row.features] = row.counts
     weights = np.log((1 + len(found)) / (1 + (counts > 0).sum(axis=0))) + 0.1
     vectors = _normalised(np.log1p(counts) * weights)
-    names, centres = [], []
+    names, centres, least = [], [], []
     for name in sorted({r.lang for r in found}):
-        own = cluster_centroids(vectors[[r.lang == name for r in found]], centroids)
+        rows = np.array([r.lang == name for r in found])
+        own = cluster_centroids(vectors[rows], centroids)
+        near = similarity_to_others(vectors[rows], own) / _fullness((counts[rows] > 0).sum(axis=1))
+        least += [ROOM * float(np.quantile(near, FARTHEST))] * len(own)
         names += [name] * len(own)
         centres.append(own)
     stacked = np.concatenate(centres) if centres else np.zeros((0, FEATURES))
-    return LanguageModel(names, stacked, weights, least_similarity)
+    return LanguageModel(names, stacked, weights, np.array(least), least_similarity)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", prefix: str = "lang_") -> DataFrame:

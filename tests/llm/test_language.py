@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cytospark.llm.common import held_out_rows
 from cytospark.llm.language import document_languages, fit_languages, identify_languages
 
 SAMPLE = {
@@ -37,3 +38,18 @@ def test_held_out_accuracy(spark):
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
     found = document_languages(spark, folder).where("held_out").join(docs, "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.98
+
+
+def test_unlearned_languages_are_rejected_and_known_ones_stay(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    held_out = held_out_rows("doc_id")
+    model = fit_languages(docs.where(~held_out))
+    for text in (
+        "Questa mattina il treno per Milano era in ritardo e molti viaggiatori hanno aspettato sulla banchina fredda.",
+        "Vanochtend had de trein naar Utrecht vertraging en veel reizigers stonden te wachten op het koude perron.",
+        "Dzisiaj rano pociąg do Krakowa był opóźniony i wielu podróżnych czekało na zimnym peronie.",
+        "Tänä aamuna juna Tampereelle oli myöhässä ja monet matkustajat odottivat kylmällä laiturilla.",
+    ):
+        assert not model.classify(text)[2] and not model.classify(" ".join(text.split()[:5]))[2]
+    found = identify_languages(docs.where(held_out), model)
+    assert found.agg(F.avg(F.col("lang_accepted").cast("int"))).first()[0] >= 0.995
