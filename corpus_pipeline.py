@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytospark.llm.common import held_out_rows, stored
+from cytospark.llm.common import held_out_rows, numbered_rows, stored
 from cytospark.llm.jaccard import near_duplicates
 from cytospark.llm.language import fit_languages, identify_languages
 from cytospark.llm.mixing import mixed_documents
@@ -32,9 +32,12 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each class of near copies."""
-    copies = near_duplicates(docs).where("class_id <> doc_id").select("doc_id")
-    return _documents(docs.join(copies, "doc_id", "left_anti"))
+    """Keep one row, that with the smallest id, of each class of near copies; ids may repeat or be null."""
+    rows = numbered_rows(docs, "distinct-rows")
+    classes = near_duplicates(rows, key="row_number").select("row_number", "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number"))
+    kept = rows.select("row_number", "doc_id").join(classes, "row_number").groupBy("class_id").agg(first.alias("first"))
+    return _documents(rows.join(kept.select("first.row_number"), "row_number", "left_semi"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

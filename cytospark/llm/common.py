@@ -23,6 +23,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered_rows(df: DataFrame, job: str) -> DataFrame:
+    """Store ``df`` with a ``row_number`` that no two rows share, even if they are equal."""
+    return stored(df.withColumn("row_number", F.monotonically_increasing_id()), job)
+
+
 def held_out_rows(key: str) -> Column:
     """True for the third of rows, by a checksum of the key, that models never learn from."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))

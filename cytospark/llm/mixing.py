@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cytospark.llm.common import mixed, stored
+from cytospark.llm.common import mixed, numbered_rows, stored
 from cytospark.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -106,6 +106,7 @@ def mix_sources(
     block_words: int = BLOCK_WORDS,
     shards: int = SHARDS,
     seed: int = 7,
+    row: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The mix, and the sizes it is based on.
 
@@ -116,8 +117,9 @@ def mix_sources(
 
     Sources, by name and null last, take ``weights`` in turn and share the total
     number of words. A null or blank text has no words and no part in the mix.
-    Repeated rows are documents of their own with one key. The same input gives
-    the same mix again. The driver handles one row per source.
+    Repeated rows are documents of their own with one key; if ``row`` names a
+    column with a number of each row, the mix has it too and tells them apart.
+    The same input gives the same mix again. The driver handles one row per source.
     """
     spark = docs.sparkSession
     sized = stored(
@@ -125,6 +127,7 @@ def mix_sources(
             F.col(key).alias("key"),
             F.col(source).alias("source"),
             F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            *([F.xxhash64(text).alias("content"), F.col(row).alias("row")] if row else []),
         ),
         "mix-sizes",
     )
@@ -144,7 +147,8 @@ def mix_sources(
     before = Window.partitionBy("source_number").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     part_sizes = filled.groupBy("source_number", "part").agg(F.sum("size").alias("words"))
     starts = part_sizes.select("source_number", "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base"))
-    inside = Window.partitionBy("source_number", "part").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, -1)
+    told_apart = ["content", "row"] if row else []
+    inside = Window.partitionBy("source_number", "part").orderBy("key", "size", *told_apart).rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("base") + F.coalesce(F.sum("size").over(inside), F.lit(0))
     placed = filled.join(starts, ["source_number", "part"]).withColumn("start", start)
 
@@ -157,7 +161,7 @@ def mix_sources(
         "block", F.explode(F.sequence(block_of(F.col("start")), block_of(F.col("start") + F.col("size") - 1)))
     ).select(
         "source_number", "block", "key", (block_start - F.col("start")).alias("first_word"),
-        (block_end - block_start).alias("n_words"),
+        (block_end - block_start).alias("n_words"), *told_apart[1:],
     )
 
     blocks = np.array([-(-n // block_words) for n in totals], np.int64)
@@ -179,7 +183,8 @@ def mix_sources(
     )
     slot = F.xxhash64("source_number", "source_slot", F.lit(seed)).alias("slot")
     mix = chosen.join(pieces, ["source_number", "block"]).select(
-        "shard", slot, "source_number", "block", F.col("key").alias(key), "first_word", "n_words"
+        "shard", slot, "source_number", "block", F.col("key").alias(key), "first_word", "n_words",
+        *([F.col("row").alias(row)] if row else []),
     )
     return mix, numbered.select(F.col("key").alias(key), "size", "source_size", "target")
 
@@ -197,17 +202,19 @@ def _cut_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as documents: the columns of ``docs``, one row for each part in each slot.
 
-    ``docs`` has doc_id, text, lang, source and n_chars, with distinct ids. Text
-    between words stays with the word before it.
+    ``docs`` has doc_id, text, lang, source and n_chars; ids may repeat or be
+    null. Text between words stays with the word before it.
     """
-    mix, _ = mix_sources(docs, **options)
-    parts = mix.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("parts"))
+    docs = numbered_rows(docs, "mix-rows")
+    mix, _ = mix_sources(docs, row="row_number", **options)
+    parts = mix.groupBy("row_number").agg(F.collect_list(F.struct("first_word", "n_words")).alias("parts"))
     return (
-        docs.select("doc_id", "text", "lang", "source")
-        .join(parts, "doc_id")
-        .mapInPandas(_cut_texts, "doc_id long, lang string, source string, text array<string>")
+        docs.select("row_number", F.col("doc_id").cast("string"), "text", "lang", "source")  # pandas has no null long
+        .join(parts, "row_number")
+        .drop("row_number")
+        .mapInPandas(_cut_texts, "doc_id string, lang string, source string, text array<string>")
         .withColumn("text", F.explode("text"))
-        .select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
+        .select(F.col("doc_id").cast("long"), "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
     )
 
 

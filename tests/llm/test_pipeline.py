@@ -26,3 +26,15 @@ def test_run_gives_full_sequences(spark):
     for r in rows:
         lengths[r.sequence_id] = lengths.get(r.sequence_id, 0) + len(r.ids)
     assert len(lengths) == -(-sum(lengths.values()) // 4096)
+
+
+def test_repeated_and_null_ids_are_rows_of_their_own(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 300), ("b", 40), ("c", 90), ("d", 70))}
+    rows = [(1, texts["a"]), (1, texts["a"]), (1, texts["a"]), (1, texts["b"]), (None, texts["c"]), (None, texts["d"])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    stages = dict(STAGES)
+    distinct = stages["near-duplicate removal"](spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in distinct.collect()) == sorted((i or 0, t) for i, t in set(rows))
+    for given in (docs, distinct):
+        words = sorted(w for r in given.collect() for w in r.text.split())
+        assert sorted(w for r in stages["source mixing"](spark, given, "").collect() for w in r.text.split()) == words
