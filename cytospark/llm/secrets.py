@@ -108,7 +108,7 @@ def find_secrets(df: DataFrame, text: str = "text", output: str = "secrets") ->
     Positions count code points from 0, ``end`` is exclusive. Kinds in order:
     ``assign`` (a password-like name with a value of six characters or more),
     ``access`` (access key ids), ``hex`` (24 or more hexadecimal digits) and
-    ``entropy`` (random-looking strings that no other kind touches). Null and
+    ``entropy`` (random-looking strings that the other kinds do not cover whole). Null and
     empty texts have none. Each row is handled on its own; a column that
     already has the name ``output`` is replaced.
     """
@@ -120,15 +120,24 @@ def find_secrets(df: DataFrame, text: str = "text", output: str = "secrets") ->
     def assigned(found: Column) -> Column:
         return F.length(F.regexp_extract(found, ASSIGN, 2)) >= ASSIGNED_LENGTH
 
-    base = F.concat(
-        *(
-            _matches(whole, pattern, rank, long_enough(fewest) if fewest else assigned)
-            for rank, (_, pattern, fewest) in enumerate(KNOWN_FORMATS)
+    base = F.array_sort(
+        F.concat(
+            *(
+                _matches(whole, pattern, rank, long_enough(fewest) if fewest else assigned)
+                for rank, (_, pattern, fewest) in enumerate(KNOWN_FORMATS)
+            )
         )
     )
     random = _matches(whole, CANDIDATE, len(KNOWN_FORMATS), _looks_random)
     kinds = F.array(*(F.lit(kind) for kind, _, _ in KNOWN_FORMATS), F.lit("entropy"))
-    apart = F.filter("__random", lambda r: ~F.exists("__base", lambda b: (b.start < r.end) & (r.start < b.end)))
+
+    def covered_to(span: Column) -> Column:
+        """How far the known formats cover ``span`` without a gap."""
+        return F.aggregate(
+            "__base", span.start, lambda at, b: F.when(b.start <= at, F.greatest(at, b.end)).otherwise(at)
+        )
+
+    apart = F.filter("__random", lambda r: covered_to(r) < r.end)
     named = F.transform(
         F.array_sort(F.concat("__base", apart)),
         lambda s: F.struct(F.element_at(kinds, s["rank"] + 1).alias("kind"), s.start.alias("start"), s.end.alias("end")),
