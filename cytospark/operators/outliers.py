@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cytospark.functions.distance import MAX_DISTANCE
 from cytospark.operators.clustering import assign_with_sizes
 from cytospark.operators.ranking import group_row_number
+from cytospark.operators.selection import lowest_rows
 from cytospark.schema import DEFAULT_KEEP
 from cytospark.sources.models import Model
 
@@ -29,14 +30,19 @@ def score_points(points: DataFrame, model: Model, dimension: int, features: str
     return assign_with_sizes(points, model.as_pairs(), model.sizes, dimension, features)
 
 
+def _assigned(scored: DataFrame) -> DataFrame:
+    return scored.filter(F.col("distance") < F.lit(MAX_DISTANCE))
+
+
 def rank_by_distance(scored: DataFrame, id_col: str) -> DataFrame:
     """Assigned points numbered within their cluster from 1 by distance, then id."""
-
-    assigned = scored.filter(F.col("distance") < F.lit(MAX_DISTANCE))
-    return group_row_number(assigned, ["cluster_id"], [F.col("distance").asc(), F.col(id_col).asc()], name="rank")
+    return group_row_number(_assigned(scored), ["cluster_id"], [F.col("distance").asc(), F.col(id_col).asc()], name="rank")
 
 
 def trim_outliers(scored: DataFrame, id_col: str, keep: float = DEFAULT_KEEP) -> DataFrame:
-    """Survivors of the trim: rank < keep * stored size."""
-    ranked = rank_by_distance(scored, id_col)
-    return ranked.filter(F.col("rank") < F.col("model_size") * F.lit(float(keep)))
+    """Survivors of the trim: rank < keep * stored size.
+
+    Only points whose distance is about that of the cluster's last survivor
+    are ranked; for the others the number of nearer points decides."""
+    survivors = F.ceil(F.col("model_size") * F.lit(float(keep))) - 1
+    return lowest_rows(_assigned(scored), ["cluster_id"], "distance", id_col, survivors)

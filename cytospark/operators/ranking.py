@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytospark.session import run_path
+from cytospark.session import stored
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Join on ``keys`` with null equal to null; the right side's key columns
     are renamed first so that frames derived from one another do not clash."""
     renamed = right.select(*[F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c) for c in right.columns])
@@ -42,14 +42,13 @@ def _numbered_pieces(frame: DataFrame, by: list[str], order: list[Column], parti
     )
     keys = [F.col(b) for b in by] + list(order)
     ranged = frame.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumn("_task", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
-    path = run_path(spark, "ranking")
-    tagged.write.parquet(path)
-    tagged = spark.read.schema(tagged.schema).parquet(path)
+    tagged = stored(
+        ranged.withColumn("_task", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()), "ranking"
+    )
     pieces = tagged.groupBy("_task", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(*by).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return tagged, pieces
+    return tagged, stored(pieces, "ranking-pieces")
 
 
 def group_row_number(
@@ -61,12 +60,12 @@ def group_row_number(
 ) -> DataFrame:
     """Add ``name``: the 1-based row number within each ``by`` group in
     ``order`` (ascending columns; ties beyond ``order`` are rows that are
-    interchangeable). The rows are stored once; the join with the small pieces
-    table is keyed by (task, group), so a large group is still spread over
-    many tasks.
+    interchangeable). The rows are shuffled and stored once. The pieces table
+    has about one row per task and group: it is broadcast while it is small, and
+    beyond that joined by (task, group), so a large group stays spread over many tasks.
     """
     tagged, pieces = _numbered_pieces(frame, by, order, partitions)
-    joined = _null_safe_join(tagged, pieces.drop("_n"), ["_task", *by])
+    joined = null_safe_join(tagged, pieces.drop("_n"), ["_task", *by])
     ranked = joined.withColumn(name, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint"))
     return ranked.drop("_task", "_pos", "_first", "_before")
 
@@ -89,7 +88,7 @@ def exact_median(frame: DataFrame, by: list[str], value: str, partitions: int |
     vals = frame.filter(F.col(value).isNotNull()).select(*by, value)
     tagged, pieces = _numbered_pieces(vals, by, [F.col(value).asc()], partitions)
     totals = pieces.groupBy(*by).agg(F.sum("_n").alias("n"))
-    located = _null_safe_join(pieces, totals, list(by))
+    located = null_safe_join(pieces, totals, list(by))
     targets = None
     for middle in (F.floor((F.col("n") + 1) / 2), F.ceil((F.col("n") + 1) / 2)):
         inside = (middle > F.col("_before")) & (middle <= F.col("_before") + F.col("_n"))

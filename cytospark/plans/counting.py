@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from cytospark.operators import attribution as attr
 from cytospark.plans import expected_sql as _ref
-from cytospark.session import run_path
+from cytospark.session import run_path, stored
 from cytospark.sources import sinks, tables
 
 
-def run_count_job(measurements: DataFrame, experiments: DataFrame, output: str | None = None) -> DataFrame:
-    """Ordered (researcher, n_measurements). With ``output``, the counts are
-    written there as ``researcher<TAB>count`` lines in one ordered file
-    (replacing earlier output); without it the first 100 rows are shown."""
-    counts = attr.count_by_researcher(measurements, experiments)
+def deliver_counts(counts: DataFrame, output: str | None = None) -> DataFrame:
+    """Researcher counts in their order, computed once.
+
+    With ``output``, they are also written there as ``researcher<TAB>count``
+    lines in one ordered file (replacing earlier output); without it the first
+    100 rows are shown. The returned names are those of the input, also where
+    they hold a tab or a line break, which the text form cannot tell apart."""
+    counts = stored(counts, "researcher-counts")
     if output:
         sinks.write_counts_tsv(counts, output)
     else:
@@ -29,16 +32,16 @@ def run_count_job(measurements: DataFrame, experiments: DataFrame, output: str |
     return attr.order_counts(counts)
 
 
+def run_count_job(measurements: DataFrame, experiments: DataFrame, output: str | None = None) -> DataFrame:
+    """Ordered (researcher, n_measurements); see ``deliver_counts`` for ``output``."""
+    return deliver_counts(attr.count_by_researcher(measurements, experiments), output)
+
+
 def measurements_per_researcher(spark: SparkSession, folder: str) -> DataFrame:
     """Valid measurements per researcher, ordered by count then name; the
     counts are also written as tab-separated text under the shared folder."""
     m, e = tables.measurements(spark, folder), tables.experiments(spark, folder)
-    out = run_path(spark, "researcher-counts")
-    run_count_job(m, e, out)
-    return spark.read.schema("value string").text(out).select(
-        F.split("value", "\t", 2)[0].alias("researcher"),
-        F.split("value", "\t", 2)[1].cast("bigint").alias("n_measurements"),
-    )
+    return run_count_job(m, e, run_path(spark, "researcher-counts-tsv"))
 
 
 def preview_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cytospark.functions.gate import valid_scatter
 from cytospark.functions.names import researcher_names
 from cytospark.operators import clustering as km
+from cytospark.plans.counting import deliver_counts
 from cytospark.plans.outliers import survivors_of_trim
 from cytospark.schema import DEFAULT_ITERATIONS, DEFAULT_K, DEFAULT_MASK, DEFAULT_SEED, check_clustering
 from cytospark.sources import csv, sinks, tables
@@ -47,12 +48,7 @@ def count_job_on_lines(
         .groupBy("researcher")
         .agg(F.sum("n_valid").cast("bigint").alias("n_measurements"))
     )
-    ordered = counts.orderBy(F.col("n_measurements").desc(), F.col("researcher").asc())
-    if output:
-        sinks.write_counts_tsv(counts, output)
-    else:
-        ordered.limit(100).show(100, truncate=False)
-    return ordered
+    return deliver_counts(counts, output)
 
 
 def count_job_on_files(

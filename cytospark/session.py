@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app: str = "cytospark") -> SparkSession:
@@ -67,6 +67,18 @@ def run_path(spark: SparkSession, job: str) -> str:
     return shared_path(spark, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """Write ``frame`` to a folder of its own and read it back.
+
+    Later steps then see the same rows however often they read them, a lost
+    executor costs only the tasks it ran, and Spark knows the table's size when
+    it plans a join: a small one is broadcast, a large one is not.
+    """
+    path = run_path(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def session_conf(spark: SparkSession, **settings: str):
     """Set SQL options for the queries run inside the block, then restore them."""

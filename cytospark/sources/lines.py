@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cytospark.session import stored
+
 
 def text_source(spark: SparkSession, path: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
     """Spark's text source split on ``\\n`` only, with the file path and the
@@ -52,7 +54,9 @@ def number_lines(raw: DataFrame) -> DataFrame:
 
     ``raw`` must come straight from the text source (or a streaming
     micro-batch of it), with no shuffle in between, so that rows are still in
-    file order within each partition.
+    file order within each partition. The splits are counted at once and their
+    table is stored: Spark then knows how small it is and joins it without
+    shuffling the lines.
     """
     tagged = raw.withColumn("_pos", F.monotonically_increasing_id())
     splits = tagged.groupBy("file_name", "_block").agg(
@@ -62,7 +66,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return tagged.join(splits.select("file_name", "_block", "_first", "_before"), ["file_name", "_block"]).select(
+    offsets = stored(splits.select("file_name", "_block", "_first", "_before"), "line-offsets")
+    return tagged.join(offsets, ["file_name", "_block"]).select(
         "file_name",
         (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),
         "line",

@@ -4,8 +4,9 @@ import pytest
 from cytospark.functions.names import researcher_names
 from cytospark.operators.attribution import count_by_researcher, order_counts
 from cytospark.plans.counting import run_count_job
+from cytospark.plans.files import count_job_on_lines
 from cytospark.sources.sinks import read_written_lines
-from tests.fixtures import experiment_frame, measurement_frame
+from tests.fixtures import MEASUREMENT_ROWS, experiment_frame, measurement_frame
 
 
 @pytest.mark.parametrize(
@@ -69,3 +70,18 @@ def test_gate_filter_reaches_the_parquet_scan(spark, tmp_path):
     plan = gate_valid(spark.read.parquet(path)).select("sample")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(fsc_a), IsNotNull(ssc_a), GreaterThanOrEqual(fsc_a,0)" in plan
     assert "ReadSchema: struct<sample:string,fsc_a:int,ssc_a:int>" in plan
+
+
+def test_names_with_tabs_and_line_breaks_are_returned_unchanged(spark, tmp_path):
+    names = ["Ann\tLee", "Ann\nLee", "Bo"]
+    exp = experiment_frame(spark, ["S1,d,1,0,m,k,I," + "; ".join(names)])
+    got = run_count_job(measurement_frame(spark), exp, str(tmp_path / "a"))
+    assert [tuple(r) for r in got.collect()] == [(n, 2) for n in names]
+
+    def lines(name, rows):
+        return spark.createDataFrame([(name, i, r) for i, r in enumerate(rows, 1)], "file_name string, line_no int, line string")
+
+    cells = lines("m", ["header", *MEASUREMENT_ROWS])
+    sheet = lines("e", ["header", "S1,d,1,0,m,k,I,Ann\tLee;Bo"])
+    got = count_job_on_lines(cells, sheet, output=str(tmp_path / "b"))
+    assert [tuple(r) for r in got.collect()] == [("Ann\tLee", 2), ("Bo", 2)]

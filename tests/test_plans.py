@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from cytospark.functions.distance import with_nearest
-from cytospark.operators.ranking import _numbered_pieces
+from cytospark.operators.ranking import _numbered_pieces, group_row_number
 from cytospark.plans.clustering import default_points
+from cytospark.sources.lines import read_text_lines
 from cytospark.streaming import monitoring as mon
 from cytospark.streaming.common import folder_stream
 from tests.fixtures import measurement_frame
@@ -55,3 +56,23 @@ def test_assignment_has_no_shuffle_and_a_step_shuffles_only_partial_sums(spark,
     assert len(exchanges) == 1
     below = "\n".join(lines[exchanges[0] + 1 :])
     assert "HashAggregate" in below and "partial_count" in below
+
+
+def _final_exchanges(frame):
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.split("Initial Plan")[0].splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
+
+
+def test_ranked_rows_are_not_shuffled_again(spark):
+    rows = [(i % 3, float(i % 97), i) for i in range(3000)]
+    ranked = group_row_number(spark.createDataFrame(rows, "g int, d double, id long"), ["g"], [F.col("d"), F.col("id")])
+    assert _final_exchanges(ranked) == []
+
+
+def test_numbering_lines_does_not_shuffle_them(spark, tmp_path):
+    for i in range(3):
+        (tmp_path / f"{i}.csv").write_text("".join(f"line {n}\n" for n in range(500)))
+    lines = read_text_lines(spark, str(tmp_path))
+    assert _final_exchanges(lines) == []
+    assert all(r.line == f"line {r.line_no - 1}" for r in lines.collect()) and lines.count() == 1500
