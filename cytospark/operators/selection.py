@@ -30,10 +30,10 @@ def lowest_rows(frame: DataFrame, by: list[str], value: str, tie: str, most: Col
 
     ``most`` is an expression that is equal on all rows of a group. The result
     equals a filter on ``row_number()``; rows that agree in ``value`` and
-    ``tie`` are interchangeable. ``frame`` is evaluated several times and must
-    give the same rows each time; values must not be null.
+    ``tie`` are interchangeable. Values must not be null. The rows are stored
+    once, since they are read three times.
     """
-    binned = frame.withColumn("_bin", magnitude_bin(F.col(value)))
+    binned = stored(frame, "selection-rows").withColumn("_bin", magnitude_bin(F.col(value)))
     histogram = binned.groupBy(*by, "_bin").agg(F.count(F.lit(1)).alias("_n"), F.max(most).cast("bigint").alias("_most"))
     lower = Window.partitionBy(*by).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     below = histogram.withColumn("_below", F.coalesce(F.sum("_n").over(lower), F.lit(0)))
