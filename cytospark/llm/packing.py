@@ -27,6 +27,7 @@ from cytospark.sources.tables import read_table
 
 CAPACITY = 4096
 END_OF_TEXT = 1
+MOST_FILLINGS, MOST_STEPS = 4, 20_000
 
 Pattern = tuple[tuple[int, ...], int]  # lengths in one sequence, number of such sequences
 
@@ -53,8 +54,8 @@ def _filling(space: int, counts: np.ndarray, first: int = 0) -> list[int]:
     return chosen
 
 
-def fillings(space: int, counts: np.ndarray, most: int = 4) -> list[list[int]]:
-    """Up to ``most`` undominated fillings of ``space``, least waste and fewest pieces first.
+def fillings(space: int, counts: np.ndarray, most: int | None = MOST_FILLINGS) -> list[list[int]]:
+    """Up to ``most`` (None: all) undominated fillings of ``space``, least waste and fewest pieces first.
 
     A filling is dominated when a longer remaining piece would fit in place of
     its first one.
@@ -76,12 +77,14 @@ def fillings(space: int, counts: np.ndarray, most: int = 4) -> list[list[int]]:
     return sorted(found, key=lambda f: (space - sum(f), len(f)))
 
 
-def complete_bins(counts: np.ndarray, capacity: int, most_steps: int = 20_000) -> list[Pattern]:
+def complete_bins(
+    counts: np.ndarray, capacity: int, most_fillings: int | None = MOST_FILLINGS, most_steps: int | None = MOST_STEPS
+) -> list[Pattern]:
     """Patterns that hold all pieces: ``counts[n]`` pieces of length n.
 
     Stops at a solution that meets the lower bound (total length over
     capacity, rounded up), or after ``most_steps`` placements with the best
-    solution so far.
+    solution so far. At each, up to ``most_fillings`` are tried; None lifts a limit.
     """
     counts = np.array(counts, np.int64)
     lengths = np.arange(len(counts))
@@ -113,7 +116,7 @@ def complete_bins(counts: np.ndarray, capacity: int, most_steps: int = 20_000) -
     path: list[tuple[Pattern, list[list[int]], int]] = []
     waste = steps = 0
     options: list[list[int]] | None = None
-    while fewest > bound and steps < most_steps:
+    while fewest > bound and (most_steps is None or steps < most_steps):
         steps += 1
         allowed = (fewest - 1) * capacity - total
         if options is None and not counts.any():
@@ -124,7 +127,7 @@ def complete_bins(counts: np.ndarray, capacity: int, most_steps: int = 20_000) -
         if options is None:
             largest = int(np.flatnonzero(counts)[-1])
             counts[largest] -= 1
-            options = fillings(capacity - largest, counts)
+            options = fillings(capacity - largest, counts, most_fillings)
             counts[largest] += 1
         if not options or waste > allowed:
             if not path:
@@ -171,6 +174,8 @@ def pack_documents(
     text: str = "text",
     capacity: int = CAPACITY,
     keep_ids: bool = False,
+    most_fillings: int | None = MOST_FILLINGS,
+    most_steps: int | None = MOST_STEPS,
 ) -> DataFrame:
     """One row per piece: (key, piece, start, length, ids_crc32, sequence_id, offset[, ids]).
 
@@ -179,10 +184,14 @@ def pack_documents(
     Every input row is packed, repeated rows and null keys too; other columns
     are ignored. Pieces in a sequence lie one after the other from offset 0.
     ``keep_ids`` adds the ids themselves, to train on.
+
+    ``most_fillings`` and ``most_steps`` bound the search for the fewest
+    sequences (see ``complete_bins``); with None for both it is exact, and can take very long.
     """
-    source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    key_type = dict(source.dtypes)["key"]
-    columns = f"key {key_type}, piece int, start long, length long, ids_crc32 long, task int, seen long"
+    key_type = docs.select(F.col(key).alias("key")).dtypes[0][1]
+    # As text, keys pass through pandas unchanged, where a null would turn whole numbers into floats.
+    source = docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))
+    columns = "key string, piece int, start long, length long, ids_crc32 long, task int, seen long"
     pieces = stored(
         source.mapInPandas(_pieces(tokenizer, capacity, keep_ids), columns + ", ids array<int>" * keep_ids), "pieces"
     )
@@ -196,7 +205,7 @@ def pack_documents(
 
     uses: dict[int, list[tuple[int, int, int, int]]] = {}
     taken, sequences = np.zeros(capacity + 1, np.int64), 0
-    for lengths, number in complete_bins(counts, capacity):
+    for lengths, number in complete_bins(counts, capacity, most_fillings, most_steps):
         at = 0
         for length, times in zip(*np.unique(lengths, return_counts=True), strict=True):
             uses.setdefault(int(length), []).append((int(taken[length]), int(times), sequences, at))
@@ -219,7 +228,8 @@ def pack_documents(
     kept = ["key", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
     schema = ", ".join(f"{c} {dict(pieces.dtypes)[c]}" for c in kept) + ", sequence_id long, offset long"
     ranked = pieces.join(offsets, ["length", "task"]).select(*kept, "task", "seen", "earlier")
-    return ranked.mapInPandas(place, schema).withColumnRenamed("key", key)
+    placed = ranked.mapInPandas(place, schema)
+    return placed.select(F.col("key").cast(key_type).alias(key), *placed.columns[1:])
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

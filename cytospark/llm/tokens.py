@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -17,16 +18,17 @@ class _Ids(dict):
 
     def __init__(self, tokenizer: Tokenizer, most: int):
         super().__init__()
-        self.tokenizer, self.most = tokenizer, most
+        self.model, self.most = tokenizer.model, most
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in set(printable)]
         self.letters = {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most:
-            self.clear()
+            for rare in list(islice(self, self.most // 2, None)):  # frequent words came early and stay
+                del self[rare]
         spelled = word.encode().decode("latin-1").translate(self.letters)
-        ids = self[word] = np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+        ids = self[word] = np.array([t.id for t in self.model.tokenize(spelled)], "<u4").tobytes()
         return ids
 
 
@@ -35,11 +37,12 @@ class WordTokenizer:
 
     For byte-level BPE tokenizers that put texts in lower case and encode word
     by word, such as ``word_bpe_49k.json``. ``most_words`` bounds the memory
-    for known words; beyond it they are forgotten and learned anew. Texts with
-    unusual characters go through the tokenizer as a whole.
+    for known words, about 400 bytes each, which a worker keeps between tasks;
+    beyond it the later half is forgotten. Texts with unusual characters go
+    through the tokenizer as a whole.
     """
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 150_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.ids = _Ids(self.tokenizer, most_words)
 

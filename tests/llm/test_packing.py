@@ -67,5 +67,13 @@ def test_packed_pieces_cover_the_texts_without_gaps(spark):
     assert len(by_sequence) == -(-sum(r.length for r in rows) // 4096)
 
 
+def test_keys_stay_exact_beside_null_keys(spark):
+    keys = [None, 9007199254740993, None, -1]
+    docs = spark.createDataFrame([(k, "text") for k in keys], "doc_id long, text string").coalesce(1)
+    packed = pack_documents(docs, FILE)
+    assert packed.schema["doc_id"].dataType.simpleString() == "bigint"
+    assert sorted(map(str, (r.doc_id for r in packed.collect()))) == sorted(map(str, keys))
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), FILE).count() == 0
