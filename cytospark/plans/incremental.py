@@ -21,7 +21,7 @@ COUNTS_SCHEMA = "researcher string, n_measurements bigint"
 COMMIT_SCHEMA = "version int, day string, n_rows bigint"
 
 
-def _committed(spark: SparkSession, commits: str, schema: str) -> list:
+def committed_records(spark: SparkSession, commits: str, schema: str) -> list:
     """Commit records written so far (none when the folder does not exist yet)."""
     try:
         return spark.read.schema(schema).parquet(commits).collect()
@@ -86,7 +86,7 @@ def update_counts_daily(
 
 def _counted_days(spark: SparkSession, state: str) -> tuple[int | None, dict[str, tuple[int, int]]]:
     """The last committed version, and each day's latest version and number of rows."""
-    done = sorted(_committed(spark, f"{state}/commits", COMMIT_SCHEMA), key=lambda r: r.version)
+    done = sorted(committed_records(spark, f"{state}/commits", COMMIT_SCHEMA), key=lambda r: r.version)
     return (done[-1].version if done else None), {r.day: (r.version, r.n_rows) for r in done}
 
 
@@ -139,7 +139,7 @@ def restartable_kmeans(
     prepared = km.prepare_points(points)
     try:
         dim = km.vector_dimension(prepared)
-        done = _committed(spark, commits, "step int")
+        done = committed_records(spark, commits, "step int")
         step = max((r.step for r in done), default=None)
         if step is None:
             centers = [(s.cluster_id, s.center) for s in km.initial_centers(prepared, k, seed, id_col)]

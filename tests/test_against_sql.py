@@ -3,7 +3,7 @@ over the sf0.01 tables."""
 
 import pytest
 
-from cytospark.plans import clustering, counting, files, outliers, quality
+from cytospark.plans import clustering, comparison, counting, files, labels, metadata, normalization, outliers, quality
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -49,6 +49,10 @@ CASES = {
     "cluster_abundance_by_day": (outliers.cluster_abundance_by_day, outliers.CLUSTER_ABUNDANCE_BY_DAY_SQL),
     "cluster_marker_medians": (outliers.cluster_marker_medians, outliers.CLUSTER_MARKER_MEDIANS_SQL),
     "predict_clusters_new_files": (outliers.predict_clusters_new_files, outliers.PREDICTED_CLUSTERS_SQL),
+    "maintain_cluster_labels": (labels.maintain_cluster_labels, labels.CLUSTER_LABELS_SQL),
+    "normalize_to_control": (normalization.normalize_to_control, normalization.NORMALIZED_SQL),
+    "clean_sample_metadata": (metadata.clean_sample_metadata, metadata.SAMPLE_METADATA_SQL),
+    "differential_abundance": (comparison.differential_abundance, comparison.DIFFERENTIAL_ABUNDANCE_SQL),
     "scan_cluster_model": (files.scan_cluster_model, files.SCAN_CLUSTER_MODEL_SQL),
 }
 

@@ -28,6 +28,10 @@ SENSITIVE = [
     "trim_outliers",
     "cluster_abundance_by_kind",
     "scan_cluster_model",
+    "maintain_cluster_labels",
+    "normalize_to_control",
+    "clean_sample_metadata",
+    "differential_abundance",
 ]
 
 
