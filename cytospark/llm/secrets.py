@@ -21,6 +21,7 @@ ASSIGNED_LENGTH = 6
 
 WINDOW = 20
 PIECE = 200
+TEXT_PIECE = 4096
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 # class of a candidate string, its characters, least entropy (bits) of a window that looks random
 CLASSES = [("digits and a-f", "^[0-9a-fA-F]+$", 3.0), ("letters and digits", "^[A-Za-z0-9]+$", 3.7), ("base64", ".", 3.9)]
@@ -102,6 +103,37 @@ def _looks_random(string: Column) -> Column:
     return F.when(string.rlike(ALLOWED), F.lit(False)).otherwise(highest_entropy(string) >= bound)
 
 
+def _joined(spans: Column, touching: bool) -> Column:
+    """Sorted ``spans`` with those that overlap made one; also those that only touch, if ``touching``."""
+    nothing = F.array().cast(SPAN)
+    first = F.struct(nothing.alias("done"), nothing.alias("open"))
+
+    def step(state: Column, span: Column) -> Column:
+        last = F.get(state.open, F.lit(0))
+        goes_on = (span.start <= last.end) if touching else (span.start < last.end)
+        longer = F.struct(last.start.alias("start"), F.lit(-1).alias("rank"), F.greatest(last.end, span.end).alias("end"))
+        alone = F.struct(span.start.alias("start"), F.lit(-1).alias("rank"), span.end.alias("end"))
+        return F.when(
+            F.coalesce(goes_on, F.lit(False)), F.struct(state.done.alias("done"), F.array(longer).cast(SPAN).alias("open"))
+        ).otherwise(F.struct(F.concat(state.done, state.open).alias("done"), F.array(alone).cast(SPAN).alias("open")))
+
+    return F.aggregate(spans, first, step, lambda state: F.concat(state.done, state.open))
+
+
+def _not_covered(spans: Column, cover: Column) -> Column:
+    """Those of the sorted ``spans`` that ``cover`` leaves open somewhere, found in one pass over both."""
+    first = F.struct(F.lit(0).cast("bigint").alias("to"), F.array().cast(SPAN).alias("apart"))
+
+    def step(state: Column, span: Column) -> Column:
+        apart = F.when(span.end <= state.to, state.apart).otherwise(F.concat(state.apart, F.array(span)))
+        return F.when(span["rank"] < 0, F.struct(span.end.alias("to"), state.apart.alias("apart"))).otherwise(
+            F.struct(state.to.alias("to"), apart.alias("apart"))
+        )
+
+    both = F.array_sort(F.concat(_joined(cover, touching=True), spans))
+    return F.when(F.size(spans) > 0, F.aggregate(both, first, step, lambda state: state.apart)).otherwise(spans)
+
+
 def find_secrets(df: DataFrame, text: str = "text", output: str = "secrets") -> DataFrame:
     """Add ``output``: an array of (kind, start, end), by start and then kind.
 
@@ -131,13 +163,7 @@ def find_secrets(df: DataFrame, text: str = "text", output: str = "secrets") ->
     random = _matches(whole, CANDIDATE, len(KNOWN_FORMATS), _looks_random)
     kinds = F.array(*(F.lit(kind) for kind, _, _ in KNOWN_FORMATS), F.lit("entropy"))
 
-    def covered_to(span: Column) -> Column:
-        """How far the known formats cover ``span`` without a gap."""
-        return F.aggregate(
-            "__base", span.start, lambda at, b: F.when(b.start <= at, F.greatest(at, b.end)).otherwise(at)
-        )
-
-    apart = F.filter("__random", lambda r: covered_to(r) < r.end)
+    apart = _not_covered(F.col("__random"), F.col("__base"))
     named = F.transform(
         F.array_sort(F.concat("__base", apart)),
         lambda s: F.struct(F.element_at(kinds, s["rank"] + 1).alias("kind"), s.start.alias("start"), s.end.alias("end")),
@@ -148,21 +174,26 @@ def find_secrets(df: DataFrame, text: str = "text", output: str = "secrets") ->
 def redact_secrets(df: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """Replace every secret in ``text`` by ``mask``; spans that overlap are one.
 
-    Rows without secrets stay as they are, null texts too.
+    Rows without secrets stay as they are, null texts too. The text is cut into
+    pieces first, since reaching into a string takes time in proportion to the
+    position.
     """
-    whole = F.col(text)
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("at"))
-
-    def step(state: Column, span: Column) -> Column:
-        gap = whole.substr((state.at + 1).cast("int"), (span.start - state.at).cast("int"))
-        done = F.when((span.start < state.at) & (state.at > 0), state.done).otherwise(F.concat(state.done, gap, F.lit(mask)))
-        return F.struct(done.alias("done"), F.greatest(state.at, span.end).alias("at"))
-
-    def finish(state: Column) -> Column:
-        return F.concat(state.done, whole.substr((state.at + 1).cast("int"), F.length(whole)))
-
-    clean = F.when(F.size("__secrets") > 0, F.aggregate("__secrets", start, step, finish)).otherwise(whole)
-    return find_secrets(df, text, "__secrets").withColumn(text, clean).drop("__secrets")
+    pieces = F.regexp_extract_all(F.col(text), F.lit(rf"(?s).{{1,{TEXT_PIECE}}}"), F.lit(0))
+
+    def between(held: Column, begin: Column, end: Column) -> Column:
+        """The text from ``begin`` to ``end``, from the pieces it touches."""
+        first, last = (F.floor(at / TEXT_PIECE).cast("int") for at in (begin, end))
+        touched = F.array_join(F.slice(held, first + 1, last - first + 1), "")
+        return touched.substr((begin % TEXT_PIECE + 1).cast("int"), (end - begin).cast("int"))
+
+    spans = F.transform("__secrets", lambda s: F.struct(s.start.alias("start"), F.lit(0).alias("rank"), s.end.alias("end")))
+    begins = F.concat(F.array(F.lit(0).cast("bigint")), F.transform("__spans", lambda s: s.end))
+    ends = F.concat(F.transform("__spans", lambda s: s.start), F.array(F.length(text).cast("bigint")))
+    # The pieces are the one element of an array, so that they are cut once and not for every gap.
+    rest = F.transform(F.array(pieces), lambda held: F.zip_with(begins, ends, lambda begin, end: between(held, begin, end)))[0]
+    clean = F.when(F.size("__secrets") > 0, F.array_join(rest, mask)).otherwise(F.col(text))
+    found = find_secrets(df, text, "__secrets").withColumn("__spans", _joined(spans, touching=False))
+    return found.withColumn(text, clean).drop("__secrets", "__spans")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
