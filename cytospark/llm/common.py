@@ -12,14 +12,14 @@ from cytospark.session import run_path
 WORD_CHARS = np.fromiter((chr(c).isalnum() for c in range(0x110000)), bool, 0x110000)
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` under the shared folder and read it back.
 
     This cuts the lineage, so a lost executor costs only the tasks it ran,
     and rows that later steps read twice are the same rows both times.
     """
     path = run_path(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
