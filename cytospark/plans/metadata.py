@@ -73,11 +73,11 @@ def clean_sample_metadata(spark: SparkSession, folder: str, report: str | None =
     return sample_metadata(experiments)
 
 
-_SPACE = "[\\s\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x0B]"
+SPACE_PATTERN = "[\\s\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x0B]"
 
 
 def _clean(column: str) -> str:
-    return f"nullif(regexp_replace({column}, '^{_SPACE}+|{_SPACE}+$', '', 'g'), '')"
+    return f"nullif(regexp_replace({column}, '^{SPACE_PATTERN}+|{SPACE_PATTERN}+$', '', 'g'), '')"
 
 
 SAMPLE_METADATA_SQL = f"""

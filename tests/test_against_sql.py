@@ -3,7 +3,7 @@ over the sf0.01 tables."""
 
 import pytest
 
-from cytospark.plans import clustering, comparison, counting, files, labels, metadata, normalization, outliers, quality
+from cytospark.plans import acquisition, clustering, comparison, counting, events, files, labels, metadata, normalization, outliers, quality
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -53,6 +53,8 @@ CASES = {
     "normalize_to_control": (normalization.normalize_to_control, normalization.NORMALIZED_SQL),
     "clean_sample_metadata": (metadata.clean_sample_metadata, metadata.SAMPLE_METADATA_SQL),
     "differential_abundance": (comparison.differential_abundance, comparison.DIFFERENTIAL_ABUNDANCE_SQL),
+    "build_event_table": (events.build_event_table, events.EVENT_TABLE_SQL),
+    "remove_unstable_acquisition": (acquisition.remove_unstable_acquisition, acquisition.STABLE_EVENTS_SQL),
     "scan_cluster_model": (files.scan_cluster_model, files.SCAN_CLUSTER_MODEL_SQL),
 }
 

@@ -32,6 +32,8 @@ SENSITIVE = [
     "normalize_to_control",
     "clean_sample_metadata",
     "differential_abundance",
+    "build_event_table",
+    "remove_unstable_acquisition",
 ]
 
 
