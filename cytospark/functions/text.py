@@ -5,9 +5,6 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def shortest_double_text(value: float) -> str:
     """A double as Java writes it, with the shortest digits that read back to
@@ -35,8 +32,3 @@ def shortest_double_text(value: float) -> str:
     text = "".join(map(str, digits)).rstrip("0") or "0"
     power = len(digits) - 1 + exponent
     return f"{'-' if sign else ''}{text[0]}.{text[1:] or '0'}E{power}"
-
-
-def tsv_line(*parts: Column) -> Column:
-    """Join already-textual columns with tabs; no quoting or escaping."""
-    return F.concat_ws("\t", *parts)

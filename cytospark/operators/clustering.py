@@ -378,11 +378,3 @@ def assign_with_sizes(points: DataFrame, centers: Centers, sizes: dict[int, int]
     assigned = assign_nearest(points, centers, dimension, features)
     size = F.when(F.col("distance") < F.lit(MAX_DISTANCE), center_lookup(F.col("cluster_id"), sizes, -1, "bigint"))
     return assigned.withColumn("model_size", F.coalesce(size, F.lit(-1).cast("bigint")))
-
-
-def centers_from_frame(model: DataFrame) -> tuple[Centers, dict[int, int]]:
-    """Centres and sizes of a small (cluster_id, size, center) DataFrame."""
-    from cytospark.sources.models import collect_model
-
-    m = collect_model(model)
-    return m.as_pairs(), m.sizes

@@ -116,6 +116,7 @@ def incremental_researcher_counts(spark: SparkSession, folder: str) -> DataFrame
 # ---------------------------------------------------------------------------
 
 STEP_SCHEMA = "cluster_id int, center array<double>"
+SETTINGS_SCHEMA = "k int, seed long, mask string"
 
 
 def restartable_kmeans(
@@ -126,16 +127,20 @@ def restartable_kmeans(
     seed: int = DEFAULT_SEED,
     id_col: str = "event_id",
     stop_after: int | None = None,
+    mask: str = DEFAULT_MASK,
 ) -> DataFrame | None:
     """Seeded k-means that saves the centres of every step.
 
     Step 0 holds the initial centres. Each step's centres go to
     ``step=<t>`` and then a commit record; a restart continues from the
     last committed step. Returns the summary (cluster_id, size, center) once
-    all steps are done, or None when stopped by ``stop_after``.
+    all steps are done, or None when stopped by ``stop_after``. ``k``, ``seed``
+    and ``mask`` (the markers that ``points`` hold) are saved too: a restart with
+    others is an error. More ``iterations`` than before continue the run.
     """
     spark = points.sparkSession
     commits = f"{state}/commits"
+    _check_settings(spark, state, k, seed, mask)
     prepared = km.prepare_points(points)
     try:
         dim = km.vector_dimension(prepared)
@@ -163,6 +168,15 @@ def restartable_kmeans(
         prepared.unpersist()
 
 
+def _check_settings(spark: SparkSession, state: str, k: int, seed: int, mask: str) -> None:
+    """Save the run's settings, or refuse to continue a run with other ones."""
+    known = {tuple(r) for r in committed_records(spark, f"{state}/settings", SETTINGS_SCHEMA)}
+    if not known:
+        spark.createDataFrame([(k, seed, mask)], SETTINGS_SCHEMA).write.mode("append").parquet(f"{state}/settings")
+    elif known != {(k, seed, mask)}:
+        raise ValueError(f"{state} holds a run with (k, seed, mask) = {sorted(known)}, not {(k, seed, mask)}")
+
+
 def _save_step(spark: SparkSession, state: str, step: int, centers) -> None:
     rows = [(int(c), [float(v) for v in vec]) for c, vec in centers]
     spark.createDataFrame(rows, STEP_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{state}/step={step}")

@@ -9,7 +9,7 @@ from cytospark.operators import quality as q
 from cytospark.operators import stats
 from cytospark.operators.measurements import gate_valid as gate
 from cytospark.plans import expected_sql as _ref
-from cytospark.session import run_path
+from cytospark.session import run_path, stored
 from cytospark.sources import tables
 
 
@@ -98,8 +98,8 @@ def approx_heavy_samples(spark: SparkSession, folder: str, threshold: float = 0.
 
     Counts per sample come from a partial aggregate (exact, and no larger than
     the number of samples); the total is their sum, a single number."""
-    per_sample = gate(tables.measurements(spark, folder)).groupBy("sample").agg(F.count(F.lit(1)).alias("n_valid"))
-    per_sample = per_sample.persist()
+    counts = gate(tables.measurements(spark, folder)).groupBy("sample").agg(F.count(F.lit(1)).alias("n_valid"))
+    per_sample = stored(counts, "sample-counts")
     total = per_sample.agg(F.sum("n_valid")).collect()[0][0] or 0
     return per_sample.filter(F.col("n_valid") >= F.lit(total * threshold)).select(
         "sample", "n_valid", (F.col("n_valid") / F.lit(float(total) if total else None)).alias("share")

@@ -26,11 +26,6 @@ DEFAULT_KEEP = 0.9
 EXPERIMENT_HEADER = "sample,date,experiment,day,subject,kind,instrument,researchers"
 EXPERIMENT_FIELDS = ["sample", "date", "experiment", "day", "subject", "kind", "instrument", "researchers"]
 
-MEASUREMENT_COLUMNS = (
-    ["event_id", "sample", "fsc_a", "ssc_a"] + MARKERS
-    + ["source_file", "line_no", "acquired_at", "received_at"]
-)
-
 MEASUREMENT_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.LongType()),
@@ -47,25 +42,6 @@ MEASUREMENT_SCHEMA = T.StructType(
     ]
 )
 
-TYPED_MEASUREMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("sample", T.StringType()),
-        T.StructField("fsc_a", T.IntegerType()),
-        T.StructField("ssc_a", T.IntegerType()),
-    ]
-    + [T.StructField(m, T.DoubleType()) for m in MARKERS]
-)
-
-LINES_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
-
 
 def mask_channels(mask: str) -> list[str]:
     """Marker columns a mask selects, in file order.

@@ -38,6 +38,14 @@ def batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
+def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Number of the newest complete micro-batch output under ``path``, if given of those ``before`` one; found by name alone."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{batch_path(path, 0)[:-1]}*/_SUCCESS")
+    files = done.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    numbers = [int(f.getPath().getParent().getName().split("=")[1]) for f in files.globStatus(done) or []]
+    return max((n for n in numbers if before is None or n < before), default=None)
+
+
 def write_batch(frame: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``batch_id=<n>``, replacing any
     earlier attempt of the same micro-batch."""

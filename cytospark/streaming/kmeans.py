@@ -20,23 +20,17 @@ from cytospark.schema import DEFAULT_MASK, mask_channels
 from cytospark.session import run_path
 from cytospark.sources import tables
 from cytospark.sources.models import load_named_model
-from cytospark.streaming.common import batch_path, run, table_stream
+from cytospark.streaming.common import batch_path, latest_batch, run, table_stream
 
 CENTER_STATE = "cluster_id int, weight double, center array<double>"
 
 
 def _state_before(spark: SparkSession, state: str, batch_id: int, initial: list[tuple[int, float, list[float]]]):
     """Centres as stored by the latest micro-batch before ``batch_id``."""
-    try:
-        stored = spark.read.schema(CENTER_STATE + ", batch_id long").parquet(state).filter(F.col("batch_id") < batch_id)
-        last = stored.agg(F.max("batch_id")).collect()[0][0]
-    except Exception as err:  # no state folder yet: the first micro-batch
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        last = None
+    last = latest_batch(spark, state, batch_id)
     if last is None:
         return {cid: (w, list(c)) for cid, w, c in initial}
-    rows = stored.filter(F.col("batch_id") == last).collect()
+    rows = spark.read.schema(CENTER_STATE).parquet(batch_path(state, last)).collect()
     return {r.cluster_id: (float(r.weight), list(r.center)) for r in rows}
 
 
@@ -78,9 +72,10 @@ def start_minibatch_kmeans(
 
 def read_centers(spark: SparkSession, state: str) -> DataFrame:
     """The centres stored by the latest micro-batch."""
-    stored = spark.read.schema(CENTER_STATE + ", batch_id long").parquet(state)
-    last = stored.agg(F.max("batch_id")).collect()[0][0]
-    return stored.filter(F.col("batch_id") == last).drop("batch_id")
+    last = latest_batch(spark, state)
+    if last is None:
+        return spark.createDataFrame([], CENTER_STATE)
+    return spark.read.schema(CENTER_STATE).parquet(batch_path(state, last))
 
 
 def stream_minibatch_kmeans(spark: SparkSession, folder: str, model_name: str = "facility_default_k10") -> DataFrame:

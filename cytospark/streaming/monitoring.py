@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from cytospark.functions.gate import valid_scatter
 from cytospark.operators.attribution import explode_researchers
-from cytospark.session import run_path, session_conf
+from cytospark.session import run_path, session_conf, stored
 from cytospark.sources import tables
 from cytospark.sources.models import load_named_model
 from cytospark.operators.measurements import mask_features
 from cytospark.operators.clustering import assign_nearest
 from cytospark.schema import DEFAULT_MASK
-from cytospark.streaming.common import latest_per_key, read_batches, run, table_stream, write_batch
+from cytospark.streaming.common import batch_path, latest_batch, latest_per_key, read_batches, run, table_stream, write_batch
 
 
 # ---------------------------------------------------------------------------
@@ -35,18 +35,10 @@ def researcher_count_deltas(batch: DataFrame, tokens: DataFrame) -> DataFrame:
 COUNTS_SCHEMA = "researcher string, n_measurements bigint"
 
 
-def _latest_version(spark: SparkSession, output: str, before: int):
-    """The counts table written by the latest micro-batch before ``before``."""
-    try:
-        versions = spark.read.schema(COUNTS_SCHEMA + ", batch_id long").parquet(output)
-        last = versions.filter(F.col("batch_id") < before).agg(F.max("batch_id")).collect()[0][0]
-    except Exception as err:  # no output folder yet: the first micro-batch
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return None
-    if last is None:
-        return None
-    return versions.filter(F.col("batch_id") == last).drop("batch_id")
+def _latest_version(spark: SparkSession, output: str, before: int | None = None) -> DataFrame | None:
+    """The counts table written by the latest micro-batch, if given by the latest ``before`` one."""
+    last = latest_batch(spark, output, before)
+    return None if last is None else spark.read.schema(COUNTS_SCHEMA).parquet(batch_path(output, last))
 
 
 def start_researcher_counts(stream: DataFrame, experiments: DataFrame, output: str, checkpoint: str, once: bool = True):
@@ -56,8 +48,8 @@ def start_researcher_counts(stream: DataFrame, experiments: DataFrame, output: s
     of the counts table (one row per researcher) and writes the result as the
     version ``batch_id=<n>``; a replayed micro-batch rebuilds the same version
     from the same predecessor. Readers take the latest version."""
-    tokens = (
-        explode_researchers(experiments).groupBy("sample", "researcher").agg(F.count(F.lit(1)).alias("n_tokens")).persist()
+    tokens = stored(
+        explode_researchers(experiments).groupBy("sample", "researcher").agg(F.count(F.lit(1)).alias("n_tokens")), "stream-researchers"
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +69,7 @@ def start_researcher_counts(stream: DataFrame, experiments: DataFrame, output: s
 
 def read_researcher_counts(spark: SparkSession, output: str) -> DataFrame:
     """The counts table as of the latest micro-batch."""
-    latest = _latest_version(spark, output, 2**62)
+    latest = _latest_version(spark, output)
     if latest is None:
         return spark.createDataFrame([], COUNTS_SCHEMA)
     return latest.filter(F.col("n_measurements") > 0)

@@ -1,5 +1,6 @@
 """Restartable jobs resume after a stop with unchanged results."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from cytospark.operators import clustering as km
@@ -60,3 +61,12 @@ def test_a_file_that_arrives_later_on_a_counted_day_counts_once(spark, tmp_path)
     for _ in range(2):  # the second run finds nothing new
         update_counts_daily(m, e, state)
     assert sorted(map(tuple, read_counts(spark, state).collect())) == sorted(map(tuple, count_by_researcher(m, e).collect()))
+
+
+def test_a_run_is_not_continued_with_other_settings(spark, tmp_path):
+    state, points = str(tmp_path / "s"), points_frame(spark, [0, 1, 5, 9, 10])
+    assert restartable_kmeans(points, state, k=2, iterations=3, stop_after=1) is None
+    for other in ({"k": 3}, {"k": 2, "seed": 1}, {"k": 2, "mask": "1"}):
+        with pytest.raises(ValueError, match="holds a run with"):
+            restartable_kmeans(points, state, iterations=3, **other)
+    assert sum(r.size for r in restartable_kmeans(points, state, k=2, iterations=3).collect()) == 5
