@@ -14,7 +14,21 @@ from __future__ import annotations
 import argparse
 import sys
 
-from cytospark.plans import clustering, counting, incremental, outliers, quality
+from cytospark.plans import (
+    acquisition,
+    clustering,
+    comparison,
+    counting,
+    events,
+    incremental,
+    labels,
+    metadata,
+    normalization,
+    outliers,
+    populations,
+    projection,
+    quality,
+)
 from cytospark.plans import files as file_jobs
 from cytospark.streaming import kmeans as stream_kmeans
 from cytospark.streaming import monitoring
@@ -23,6 +37,7 @@ from cytospark.streaming import monitoring
 def jobs() -> dict:
     """Every job that runs on a folder of tables, by name."""
     modules = [counting, quality, clustering, outliers, file_jobs, incremental, monitoring, stream_kmeans]
+    modules += [events, acquisition, metadata, normalization, projection, populations, labels, comparison]
     found = {}
     for module in modules:
         for name, fn in vars(module).items():
