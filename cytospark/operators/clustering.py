@@ -12,20 +12,22 @@ Semantics:
   reports its size and mean; so the reported means are one step beyond the
   final centres.
 
-Execution: centres are a handful of numbers, so they are written into the
-plan as literals and each step is one scan over the persisted points with a
-global aggregate of conditional sums (map-side partial aggregation; only one
-small row per task is shuffled). Several independent runs (different seeds
-or k) share the same scan. The centres of each step come back to the driver,
-which holds at most k vectors per run.
+Execution: centres are a handful of numbers that travel with each step's
+tasks. A step is one scan over the persisted points: every task assigns its
+points in batches of columns and returns one row of sums per cluster, and
+Spark adds these up. Several independent runs (different seeds or k) share the
+same scan. The centres of each step come back to the driver, which holds at
+most k vectors per run.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable
+from collections.abc import Hashable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,47 +192,84 @@ def lloyd_pass(
     feature vector and only the rows where they are all present; runs over
     different channel subsets then share the scan too.
 
-    Each point yields one (run, cluster) row per run, and a grouped aggregate
-    with map-side partial aggregation reduces them, so only (runs x clusters)
-    partial rows per task are shuffled and at most that many rows reach the
-    driver.
+    Each task adds up its own points and yields one row per run and cluster,
+    so only (runs x clusters) rows per task are shuffled and at most that many
+    rows reach the driver.
     """
     keys = list(runs)
-    picks = {key: (channels[key] if channels else list(range(dimension))) for key in keys}
-    width = max(len(p) for p in picks.values())
-    assigned = points.select(features)
-    for i, key in enumerate(keys):
-        assigned = with_nearest(
-            assigned, features, len(picks[key]), runs[key], f"_c{i}", f"_d{i}", tag=str(i),
-            channels=picks[key] if channels else None, by_reference=len(keys) == 1,
-        )
-
-    def vector(i: int) -> str:
-        cols = [f"`{features}`[{j}]" for j in picks[keys[i]]]
-        cols += ["0D"] * (width - len(cols))
-        return f"array({', '.join(cols)})"
-
-    per_run = ", ".join(
-        f"named_struct('run', {i}, 'cluster', _c{i}, 'dist', _d{i}, 'v', {vector(i)})" for i in range(len(keys))
-    )
-    long = assigned.selectExpr(f"inline(array({per_run}))").filter("cluster IS NOT NULL")
-    grouped = long.groupBy("run", "cluster").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr(f"SUM(CASE WHEN cluster <> {UNASSIGNED} THEN dist * dist END)").alias("sse"),
-        *[F.expr(f"SUM(v[{j}])").alias(f"s{j}") for j in range(width)],
-    )
-    rows = grouped.collect()
+    picks = [channels[key] if channels else list(range(dimension)) for key in keys]
+    width = max(len(p) for p in picks)
+    centers = [sorted(runs[key]) for key in keys]
+    for chosen, own in zip(picks, centers, strict=True):
+        for _, c in own:
+            if len(c) != len(chosen):
+                raise ValueError(f"centre has {len(c)} values, points have {len(chosen)}")
+    sums = [f"s{j}" for j in range(width)]
+    schema = f"run int, cluster int, n long, sse double, {', '.join(f'{s} double' for s in sums)}"
+    partial = points.select(features).mapInArrow(_task_sums(centers, picks, width), schema)
+    grouped = partial.groupBy("run", "cluster").agg(*[F.sum(c).alias(c) for c in ("n", "sse", *sums)])
     out: dict[Hashable, PassResult] = {key: PassResult({}, {}, 0.0) for key in keys}
-    for r in rows:
-        key = keys[r["run"]]
-        res = out[key]
+    for r in grouped.collect():
+        res = out[keys[r["run"]]]
         cid, n = int(r["cluster"]), int(r["n"])
         res.sizes[cid] = n
-        res.means[cid] = [float(r[f"s{j}"]) / n for j in range(len(picks[key]))]
-        res.sse += float(r["sse"] or 0.0)
+        res.means[cid] = [float(r[f"s{j}"]) / n for j in range(len(picks[r["run"]]))]
+        res.sse += float(r["sse"])
     return out
 
 
+def _nearest(columns: list[np.ndarray], centers: Centers) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's place in ``centers`` (ascending ids) from 1, or 0 for none, and its distance."""
+    best = np.full(len(columns[0]), MAX_DISTANCE)
+    place = np.zeros(len(best), np.int64)
+    for i, (_, center) in enumerate(centers, 1):
+        total = np.square(columns[0] - center[0])
+        for column, value in zip(columns[1:], center[1:], strict=True):
+            diff = column - value
+            diff *= diff
+            total += diff
+        distance = np.sqrt(total, out=total)
+        nearer = distance < best  # never for NaN; a tie stays with the lower id
+        np.copyto(best, distance, where=nearer)
+        np.copyto(place, i, where=nearer)
+    return place, best
+
+
+def _task_sums(centers: list[Centers], picks: list[list[int]], width: int):
+    """Per run and cluster of a task: number of points, squared error and sum of each element."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros((len(own) + 1, width + 2)) for own in centers]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            values = batch.column(0).flatten()
+            missing = values.is_null().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) if values.null_count else None
+            columns = np.ascontiguousarray(values.to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).T)
+            for own, chosen, total in zip(centers, picks, totals, strict=True):
+                mine = [columns[j] for j in chosen]
+                if missing is not None and missing[:, chosen].any():
+                    present = ~missing[:, chosen].any(axis=1)
+                    mine = [column[present] for column in mine]
+                with np.errstate(over="ignore", invalid="ignore"):
+                    place, distance = _nearest(mine, own)
+                    error = np.where(place > 0, distance, 0.0)
+                    for j, weights in enumerate([None, error * error, *mine]):
+                        total[:, j] += np.bincount(place, weights, len(own) + 1)
+        rows = [
+            (i, cid, int(row[0]), *row[1:].tolist())
+            for i, (own, total) in enumerate(zip(centers, totals, strict=True))
+            for cid, row in zip([UNASSIGNED, *(c for c, _ in own)], total, strict=True)
+            if row[0]
+        ]
+        if rows:
+            types = [pa.int32(), pa.int32(), pa.int64(), *[pa.float64()] * (width + 1)]
+            names = ["run", "cluster", "n", "sse", *[f"s{j}" for j in range(width)]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names)
+
+    return run
+
+
 def same_centers(a: Centers, b: Centers) -> bool:
     """Ids and values exactly equal, a NaN value equal to a NaN value."""
     if [cid for cid, _ in a] != [cid for cid, _ in b]:
@@ -339,9 +378,12 @@ def kmeans_many(
     prepared = prepare_points(points)
     try:
         dim = vector_dimension(prepared, features)
-        starts = {}
-        for key, (k, seed) in configs.items():
-            starts[key] = [(s.cluster_id, s.center) for s in initial_centers(prepared, k, seed, id_col, features)]
+        most: dict[int, int] = {}
+        for k, seed in configs.values():
+            most[seed] = max(k, most.get(seed, k))
+        # The draw for a smaller k is the beginning of the draw for a larger one.
+        drawn = {seed: initial_centers(prepared, k, seed, id_col, features) for seed, k in most.items()}
+        starts = {key: [(s.cluster_id, s.center) for s in drawn[seed][:k]] for key, (k, seed) in configs.items()}
         return run_lloyd(prepared, starts, dim, iterations, features)
     finally:
         prepared.unpersist()
@@ -358,15 +400,19 @@ def kmeans_over_channels(
     run's points are the rows whose chosen channels are all present."""
     prepared = prepare_points(points)
     try:
-        starts, picks, limits = {}, {}, {}
-        for key, (chosen, k, seed, iterations) in configs.items():
+        most: dict[tuple, int] = {}
+        for chosen, k, seed, _ in configs.values():
+            most[tuple(chosen), seed] = max(k, most.get((tuple(chosen), seed), k))
+        drawn = {}
+        for (chosen, seed), k in most.items():
             present = " AND ".join(f"`{features}`[{i}] IS NOT NULL" for i in chosen)
             members = prepared.filter(present).select(
                 F.col(id_col), F.expr(f"array({', '.join(f'`{features}`[{i}]' for i in chosen)})").alias("_vec")
             )
-            starts[key] = [(s.cluster_id, s.center) for s in initial_centers(members, k, seed, id_col, "_vec")]
-            picks[key] = list(chosen)
-            limits[key] = iterations
+            drawn[chosen, seed] = [(s.cluster_id, s.center) for s in initial_centers(members, k, seed, id_col, "_vec")]
+        starts = {key: drawn[tuple(chosen), seed][:k] for key, (chosen, k, seed, _) in configs.items()}
+        picks = {key: list(chosen) for key, (chosen, *_) in configs.items()}
+        limits = {key: iterations for key, (*_, iterations) in configs.items()}
         width = max(len(p) for p in picks.values())
         return run_lloyd(prepared, starts, width, limits, features, channels=picks)
     finally:

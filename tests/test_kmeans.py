@@ -117,3 +117,22 @@ def test_until_stable_stops_when_only_nan_centres_remain_unchanged(spark):
     res = km.kmeans(pts, 2, 100, 42, "event_id", dimension=1, until_stable=True)
     assert res.run.steps < 10  # the NaN cluster's centre stays NaN, which counts as unchanged
     assert res.run.summary_sizes[-1] == 1
+
+
+def test_runs_with_one_seed_share_the_draw_of_the_largest_k(spark, monkeypatch):
+    draws, draw = [], km.initial_centers
+    monkeypatch.setattr(km, "initial_centers", lambda *a: draws.append(a[1]) or draw(*a))
+    pts = points_frame(spark, [0, 1, 2, 3, 5, 13, 20, 21])
+    runs = km.kmeans_many(pts, {k: (k, 42) for k in (2, 4, 3)}, 2, "event_id")
+    assert draws == [4]
+    for k, run in runs.items():
+        assert run.initial == [(s.cluster_id, s.center) for s in draw(pts, k, 42, "event_id")]
+
+
+def test_a_step_sums_in_the_tasks_and_shuffles_only_clusters(spark, monkeypatch):
+    pts = points_frame(spark, [*range(100), float("nan"), float("inf")])
+    seen, collect = [], type(pts).collect
+    monkeypatch.setattr(type(pts), "collect", lambda self: seen.append(self._jdf.queryExecution().toString()) or collect(self))
+    res = km.lloyd_pass(pts, {"a": [(3, [10.0]), (7, [90.0])]}, 1)["a"]
+    assert "MapInArrow" in seen[0]
+    assert res.sizes == {-1: 2, 3: 51, 7: 49} and res.means[3] == [25.0]
