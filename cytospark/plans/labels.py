@@ -17,22 +17,23 @@ from cytospark.sources.models import Model, load_named_model
 
 LABEL_SCHEMA = "event_id bigint, sample string, cluster_id int, distance double, acquired_on date, version int"
 COMMIT_SCHEMA = "version int, day date, n_rows bigint"
+DAYS_AT_ONCE = 30  # a backlog is read once for so many days, and a stop loses at most their work
 
 
 def update_cluster_labels(
     measurements: DataFrame, model: Model, table: str, mask: str = DEFAULT_MASK, max_days: int | None = None
 ) -> int:
-    """Label the events that ``table`` lacks, one received day (UTC) at a time; returns the number of days done.
+    """Label the events that ``table`` lacks, in order of the day (UTC) they were received; returns the number of days done.
 
-    Every day is a version of its own: its new labels are written first and
-    then committed together with the day's number of rows. A run after a stop
-    replaces the version that was not committed, and a day that has another
-    number of rows now, since a file came late, is gone through again. ``max_days`` ends
-    a run early.
+    Up to ``DAYS_AT_ONCE`` days are one version of the table: its new labels are
+    written first and then committed together with each day's number of rows. A
+    run after a stop replaces the version that was not committed, and a day that
+    has another number of rows now, since a file came late, is gone through
+    again. ``max_days`` ends a run early.
 
     Rows with one ``event_id`` are copies of each other, so earlier labels of
-    today's events were acquired on the same dates. Labels are stored in order
-    of that date, and only those of today's range are read and compared.
+    these events were acquired on the same dates. Labels are stored in order
+    of that date, and only those of the days' range are read and compared.
     """
     model.require_dimension(len(mask_channels(mask)))
     spark = measurements.sparkSession
@@ -42,9 +43,13 @@ def update_cluster_labels(
     days = measurements.groupBy(F.to_date("received_at").alias("day")).agg(F.count(F.lit(1)).alias("n_rows"))
     changed = [r for r in days.orderBy("day").collect() if r.day is not None and counted.get(r.day) != r.n_rows]
     received = measurements.schema["received_at"].dataType.simpleString()
-    for row in changed[:max_days]:
-        start = F.lit(row.day).cast(received)  # a range on the column itself reaches the scan
-        todays = measurements.filter((F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 1 DAY")))
+    changed = changed[:max_days]
+    for i in range(0, len(changed), DAYS_AT_ONCE):
+        part = changed[i : i + DAYS_AT_ONCE]
+        # a range on the column itself reaches the scan
+        start, end = F.lit(part[0].day).cast(received), F.lit(part[-1].day).cast(received) + F.expr("INTERVAL 1 DAY")
+        todays = measurements.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
+        todays = todays.filter(F.to_date("received_at").isin([r.day for r in part]))
         todays = todays.withColumn("acquired_on", F.to_date("acquired_at"))
         points = mask_features(todays, mask, keep=["sample", "acquired_on"]).dropDuplicates(["event_id"])
         if version >= 0:
@@ -57,8 +62,9 @@ def update_cluster_labels(
         labels.select("event_id", "sample", "cluster_id", "distance", "acquired_on").sortWithinPartitions("acquired_on").write.mode(
             "overwrite"
         ).parquet(f"{table}/labels/version={version}")
-        spark.createDataFrame([(version, row.day, row.n_rows)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table}/commits")
-    return len(changed[:max_days])
+        records = [(version, r.day, r.n_rows) for r in part]
+        spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table}/commits")
+    return len(changed)
 
 
 def read_labels_with_dates(spark: SparkSession, table: str, last_version: int) -> DataFrame:

@@ -70,3 +70,20 @@ def test_a_run_is_not_continued_with_other_settings(spark, tmp_path):
         with pytest.raises(ValueError, match="holds a run with"):
             restartable_kmeans(points, state, iterations=3, **other)
     assert sum(r.size for r in restartable_kmeans(points, state, k=2, iterations=3).collect()) == 5
+
+
+def _three_days(spark):
+    return measurement_frame(spark).withColumn(
+        "received_at", F.col("received_at") + F.expr("make_interval(0, 0, 0, CAST(event_id % 3 AS INT))")
+    )
+
+
+def test_a_backlog_of_days_is_labelled_in_one_version(spark, tmp_path):
+    from cytospark.plans.labels import update_cluster_labels
+    from cytospark.sources.models import Model
+
+    m, table = _three_days(spark), str(tmp_path / "labels")
+    days = m.selectExpr("to_date(received_at)").distinct().count()
+    assert days > 1 and update_cluster_labels(m, Model({0: [0.0, 0.0, 0.0]}, {0: 1}), table) == days
+    commits = spark.read.parquet(f"{table}/commits")
+    assert commits.select("version").distinct().count() == 1 and commits.count() == days
