@@ -14,7 +14,7 @@ from cytospark.operators import attribution as attr
 from cytospark.operators import clustering as km
 from cytospark.operators.measurements import mask_features
 from cytospark.schema import DEFAULT_ITERATIONS, DEFAULT_K, DEFAULT_MASK, DEFAULT_SEED, check_clustering
-from cytospark.session import run_path
+from cytospark.session import run_path, stored
 from cytospark.sources import sinks, tables
 
 COUNTS_SCHEMA = "researcher string, n_measurements bigint"
@@ -46,8 +46,8 @@ def update_counts_daily(
 
     Files can still arrive for a day that was counted before, so each commit
     records the day's number of rows, and a day with another number now is
-    counted again. For each such day: count its valid rows per researcher,
-    store these counts, add their difference from the day's earlier counts to
+    counted again. One scan counts the valid rows of all such days per day and
+    sample. For each day: turn these into counts per researcher, store them, add their difference from the day's earlier counts to
     the previous version of the counts table, write the new version, then
     commit. Returns the last committed version. ``max_days`` stops early (as
     if the job were stopped), for a later run to resume.
@@ -58,15 +58,19 @@ def update_counts_daily(
     received = measurements.groupBy(day_col.alias("day")).agg(F.count(F.lit(1)).alias("n_rows")).orderBy("day").collect()
     changed = [(r.day, r.n_rows) for r in received if days_done.get(r.day, (0, 0))[1] != r.n_rows]
     tokens = attr.explode_researchers(experiments).groupBy("sample", "researcher").agg(F.count(F.lit(1)).alias("n_tokens")).persist()
-    ts_type = measurements.schema["received_at"].dataType.simpleString()
-    for day, n_rows in changed[:max_days]:
+    changed = changed[:max_days]
+    if changed:
         # a typed range on the column itself reaches the Parquet scan, where
         # row-group statistics skip the other days' rows
-        start = F.lit(f"{day} 00:00:00").cast(ts_type)
-        end = start + F.expr("INTERVAL 1 DAY")
-        todays = measurements.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
+        ts_type = measurements.schema["received_at"].dataType.simpleString()
+        start = F.lit(f"{changed[0][0]} 00:00:00").cast(ts_type)
+        end = F.lit(f"{changed[-1][0]} 00:00:00").cast(ts_type) + F.expr("INTERVAL 1 DAY")
+        rows = measurements.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
+        rows = rows.filter(day_col.isin([day for day, _ in changed]))
+        valid = stored(attr.valid_counts_by_sample(rows, [day_col.alias("day")]).coalesce(1), "valid-by-day")
+    for day, n_rows in changed:
         version = 0 if last is None else last + 1
-        tokens.join(attr.valid_counts_by_sample(todays), "sample").groupBy("researcher").agg(
+        tokens.join(valid.filter(F.col("day") == day), "sample").groupBy("researcher").agg(
             F.sum(F.col("n_tokens") * F.col("n_valid")).cast("bigint").alias("n_measurements")
         ).write.mode("overwrite").parquet(f"{state}/day-counts/version={version}")
         current = _read_version(spark, f"{state}/day-counts", version)

@@ -87,3 +87,12 @@ def test_a_backlog_of_days_is_labelled_in_one_version(spark, tmp_path):
     assert days > 1 and update_cluster_labels(m, Model({0: [0.0, 0.0, 0.0]}, {0: 1}), table) == days
     commits = spark.read.parquet(f"{table}/commits")
     assert commits.select("version").distinct().count() == 1 and commits.count() == days
+
+
+def test_a_backlog_of_days_is_counted_in_one_scan(spark, tmp_path, monkeypatch):
+    from cytospark.operators import attribution
+
+    scans, count = [], attribution.valid_counts_by_sample
+    monkeypatch.setattr(attribution, "valid_counts_by_sample", lambda *a: scans.append(1) or count(*a))
+    assert update_counts_daily(_three_days(spark), experiment_frame(spark), str(tmp_path / "s")) > 0
+    assert len(scans) == 1
