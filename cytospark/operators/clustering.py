@@ -13,11 +13,12 @@ Semantics:
   final centres.
 
 Execution: centres are a handful of numbers that travel with each step's
-tasks. A step is one scan over the persisted points: every task assigns its
-points in batches of columns and returns one row of sums per cluster, and
-Spark adds these up. Several independent runs (different seeds or k) share the
-same scan. The centres of each step come back to the driver, which holds at
-most k vectors per run.
+tasks. The vectors are packed once into blocks of columns that stay persisted,
+so a step need not convert them row by row: every task assigns its blocks of
+points and returns one row of sums per cluster, and Spark adds these up.
+Several independent runs (different seeds or k) share the same scan. The
+centres of each step come back to the driver, which holds at most k vectors
+per run.
 """
 
 from __future__ import annotations
@@ -196,6 +197,30 @@ def lloyd_pass(
     so only (runs x clusters) rows per task are shuffled and at most that many
     rows reach the driver.
     """
+    return _pass(points.select(features), runs, dimension, channels, packed=False)
+
+
+def packed_vectors(points: DataFrame, features: str = "features") -> DataFrame:
+    """The feature vectors in blocks of up to an Arrow batch: number of points,
+    their elements column by column, and which of these are null (empty: none)."""
+    return points.select(features).mapInArrow(_pack, "n int, elements binary, missing binary")
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(0).flatten()
+        columns = values.to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).T
+        missing = values.is_null().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).T[: columns.shape[0] if values.null_count else 0]
+        block = [pa.array([batch.num_rows], pa.int32()), pa.array([columns.tobytes()]), pa.array([missing.tobytes()])]
+        yield pa.RecordBatch.from_arrays(block, ["n", "elements", "missing"])
+
+
+def _pass(
+    vectors: DataFrame, runs: dict[Hashable, Centers], dimension: int, channels: dict[Hashable, list[int]] | None, packed: bool = True
+) -> dict[Hashable, PassResult]:
+    """``lloyd_pass`` over vectors that are ``packed`` already, or are packed on the way."""
     keys = list(runs)
     picks = [channels[key] if channels else list(range(dimension)) for key in keys]
     width = max(len(p) for p in picks)
@@ -206,7 +231,8 @@ def lloyd_pass(
                 raise ValueError(f"centre has {len(c)} values, points have {len(chosen)}")
     sums = [f"s{j}" for j in range(width)]
     schema = f"run int, cluster int, n long, sse double, {', '.join(f'{s} double' for s in sums)}"
-    partial = points.select(features).mapInArrow(_task_sums(centers, picks, width), schema)
+    add = _task_sums(centers, picks, width)
+    partial = vectors.mapInArrow(add if packed else lambda batches: add(_pack(batches)), schema)
     grouped = partial.groupBy("run", "cluster").agg(*[F.sum(c).alias(c) for c in ("n", "sse", *sums)])
     out: dict[Hashable, PassResult] = {key: PassResult({}, {}, 0.0) for key in keys}
     for r in grouped.collect():
@@ -240,16 +266,13 @@ def _task_sums(centers: list[Centers], picks: list[list[int]], width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros((len(own) + 1, width + 2)) for own in centers]
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            values = batch.column(0).flatten()
-            missing = values.is_null().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) if values.null_count else None
-            columns = np.ascontiguousarray(values.to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).T)
+        for n, elements, missing in (block for batch in batches for block in zip(*batch.columns, strict=True)):
+            columns = np.frombuffer(elements.as_buffer(), np.float64).reshape(-1, n.as_py())
+            missing = np.frombuffer(missing.as_buffer(), bool).reshape(-1, n.as_py())
             for own, chosen, total in zip(centers, picks, totals, strict=True):
                 mine = [columns[j] for j in chosen]
-                if missing is not None and missing[:, chosen].any():
-                    present = ~missing[:, chosen].any(axis=1)
+                if len(missing) and missing[chosen].any():
+                    present = ~missing[chosen].any(axis=0)
                     mine = [column[present] for column in mine]
                 with np.errstate(over="ignore", invalid="ignore"):
                     place, distance = _nearest(mine, own)
@@ -305,22 +328,26 @@ def run_lloyd(
             raise ValueError(f"iterations must be at least 1, got {limit} for {key!r}")
     results = {key: RunResult(initial=list(c), centers=list(c)) for key, c in initial.items()}
     active = {key: list(c) for key, c in initial.items()}
-    while active:
-        stats = lloyd_pass(points, active, dimension, features, {k: channels[k] for k in active} if channels else None)
-        finished = []
-        for key, res in stats.items():
-            run = results[key]
-            run.trace.append((active[key], res.sse))
-            new_centers = sorted(res.means.items())
-            run.steps += 1
-            stable = until_stable and same_centers(new_centers, sorted(active[key]))
-            run.centers = new_centers
-            active[key] = new_centers
-            if run.steps >= limits[key] or stable:
-                finished.append(key)
-        for key in finished:
-            del active[key]
-    final = lloyd_pass(points, {k: r.centers for k, r in results.items()}, dimension, features, channels)
+    blocks = packed_vectors(points, features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        while active:
+            stats = _pass(blocks, active, dimension, {k: channels[k] for k in active} if channels else None)
+            finished = []
+            for key, res in stats.items():
+                run = results[key]
+                run.trace.append((active[key], res.sse))
+                new_centers = sorted(res.means.items())
+                run.steps += 1
+                stable = until_stable and same_centers(new_centers, sorted(active[key]))
+                run.centers = new_centers
+                active[key] = new_centers
+                if run.steps >= limits[key] or stable:
+                    finished.append(key)
+            for key in finished:
+                del active[key]
+        final = _pass(blocks, {k: r.centers for k, r in results.items()}, dimension, channels)
+    finally:
+        blocks.unpersist()
     for key, res in final.items():
         run = results[key]
         run.trace.append((run.centers, res.sse))

@@ -136,3 +136,16 @@ def test_a_step_sums_in_the_tasks_and_shuffles_only_clusters(spark, monkeypatch)
     res = km.lloyd_pass(pts, {"a": [(3, [10.0]), (7, [90.0])]}, 1)["a"]
     assert "MapInArrow" in seen[0]
     assert res.sizes == {-1: 2, 3: 51, 7: 49} and res.means[3] == [25.0]
+
+
+def test_vectors_are_packed_once_for_all_steps_with_nulls_apart_from_nan(spark, monkeypatch):
+    rows = [(i, [float(i), None if i % 3 == 0 else float("nan") if i == 1 else 1.0]) for i in range(30)]
+    pts = spark.createDataFrame(rows, "event_id long, features array<double>").coalesce(1)
+    (block,) = km.packed_vectors(pts).collect()
+    assert block.n == 30 and len(block.elements) == 30 * 2 * 8 and sum(block.missing) == 10
+    packed, pack = [], km.packed_vectors
+    monkeypatch.setattr(km, "packed_vectors", lambda *a: packed.append(a) or pack(*a))
+    start = {"first": [(0, [0.0])], "both": [(0, [0.0, 0.0])]}
+    runs = km.run_lloyd(pts, start, 2, 3, channels={"first": [0], "both": [0, 1]})
+    assert len(packed) == 1
+    assert runs["first"].summary_sizes == {0: 30} and runs["both"].summary_sizes == {-1: 1, 0: 19}
