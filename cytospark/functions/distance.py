@@ -148,17 +148,6 @@ def with_nearest(
     return out.drop(*names)
 
 
-def center_lookup(cluster: Column, values: dict[int, object], default: object, cast: str) -> Column:
-    """Map a cluster id to a per-centre literal (such as its stored size)."""
-    expr = None
-    for cid, value in sorted(values.items()):
-        cond = cluster == F.lit(int(cid))
-        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
-    if expr is None:
-        return F.lit(default).cast(cast)
-    return expr.otherwise(F.lit(default)).cast(cast)
-
-
 def is_finite_vector(center: Sequence[float]) -> bool:
     """True when no coordinate of a centre is NaN."""
     return not any(math.isnan(float(v)) for v in center)

@@ -38,7 +38,6 @@ from pyspark.sql import types as T
 from cytospark.functions.distance import (
     MAX_DISTANCE,
     UNASSIGNED,
-    center_lookup,
     distance_sql,
     feature_terms,
     with_nearest,
@@ -447,7 +446,26 @@ def kmeans_over_channels(
 
 
 def assign_with_sizes(points: DataFrame, centers: Centers, sizes: dict[int, int], dimension: int, features: str = "features") -> DataFrame:
-    """Assignment plus the winner's stored size (-1 when unassigned)."""
-    assigned = assign_nearest(points, centers, dimension, features)
-    size = F.when(F.col("distance") < F.lit(MAX_DISTANCE), center_lookup(F.col("cluster_id"), sizes, -1, "bigint"))
-    return assigned.withColumn("model_size", F.coalesce(size, F.lit(-1).cast("bigint")))
+    """Assignment plus the winner's stored size (-1 when unassigned).
+
+    Points are assigned in batches of columns, as in a k-means step; one
+    expression with all distances would be too long for Java to compile."""
+    own = sorted(centers)
+    for _, c in own:
+        if len(c) != dimension:
+            raise ValueError(f"centre has {len(c)} values, points have {dimension}")
+    ids = np.array([UNASSIGNED, *(cid for cid, _ in own)], np.int32)
+    stored_sizes = np.array([-1, *(-1 if sizes.get(cid) is None else sizes[cid] for cid, _ in own)], np.int64)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            values = batch.column(features).flatten().to_numpy(zero_copy_only=False)
+            with np.errstate(over="ignore", invalid="ignore"):
+                place, distance = _nearest(list(np.ascontiguousarray(values.reshape(batch.num_rows, -1).T)), own)
+            added = [pa.array(ids[place]), pa.array(distance), pa.array(stored_sizes[place])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "cluster_id", "distance", "model_size"])
+
+    added = T.StructType().add("cluster_id", T.IntegerType()).add("distance", T.DoubleType()).add("model_size", T.LongType())
+    return points.mapInArrow(assign, T.StructType([*points.schema.fields, *added.fields]))

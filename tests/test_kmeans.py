@@ -149,3 +149,11 @@ def test_vectors_are_packed_once_for_all_steps_with_nulls_apart_from_nan(spark,
     runs = km.run_lloyd(pts, start, 2, 3, channels={"first": [0], "both": [0, 1]})
     assert len(packed) == 1
     assert runs["first"].summary_sizes == {0: 30} and runs["both"].summary_sizes == {-1: 1, 0: 19}
+
+
+def test_scoring_assigns_points_in_batches(spark):
+    pts = points_frame(spark, [0, 5, 6, 10, float("nan"), float("inf")])
+    scored = score_points(pts, Model({7: [10.0], 3: [0.0]}, {3: 40, 7: 50}), 1)
+    assert "MapInArrow" in scored._jdf.queryExecution().toString()
+    rows = [(r.cluster_id, r.model_size) for r in scored.orderBy("event_id").collect()]
+    assert rows == [(3, 40), (3, 40), (7, 50), (7, 50), (-1, -1), (-1, -1)]
