@@ -167,7 +167,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     def classify(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.classify(t) for t in texts], columns=["pred", "score", "accepted"])
 
-    found = docs.withColumn("__language", classify(F.col(text)))
+    # Deterministic functions are called again for a filter on their result, by a second Python worker in each task.
+    found = docs.withColumn("__language", classify.asNondeterministic()(F.col(text)))
     for name in ("pred", "score", "accepted"):
         found = found.withColumn(prefix + name, F.col(f"__language.{name}"))
     return found.drop("__language")

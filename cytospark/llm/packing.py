@@ -214,22 +214,22 @@ def pack_documents(
         sequences += number
     tables = {length: np.array(rows, np.int64) for length, rows in uses.items()}
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sequence, offset = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-            ranks = (batch["seen"] + batch["earlier"]).to_numpy(np.int64)
-            for length, rows in batch.groupby("length").indices.items():
-                table = tables[length]
-                first, times, base, at = table[np.searchsorted(table[:, 0], ranks[rows], "right") - 1].T
-                sequence[rows] = base + (ranks[rows] - first) // times
-                offset[rows] = at + (ranks[rows] - first) % times * length
-            yield batch.drop(columns=["task", "seen", "earlier"]).assign(sequence_id=sequence, offset=offset)
-
-    kept = ["key", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
-    schema = ", ".join(f"{c} {dict(pieces.dtypes)[c]}" for c in kept) + ", sequence_id long, offset long"
-    ranked = pieces.join(offsets, ["length", "task"]).select(*kept, "task", "seen", "earlier")
-    placed = ranked.mapInPandas(place, schema)
-    return placed.select(F.col("key").cast(key_type).alias(key), *placed.columns[1:])
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        sequence, offset = np.zeros(len(rank), np.int64), np.zeros(len(rank), np.int64)
+        ranks = rank.to_numpy(np.int64)
+        for size, rows in length.groupby(length).indices.items():
+            table = tables[size]
+            first, times, base, at = table[np.searchsorted(table[:, 0], ranks[rows], "right") - 1].T
+            sequence[rows] = base + (ranks[rows] - first) // times
+            offset[rows] = at + (ranks[rows] - first) % times * size
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
+
+    # Only lengths and ranks go to Python; token ids, nearly all of a row, stay where they are.
+    ranked = pieces.join(offsets, ["length", "task"])
+    placed = ranked.withColumn("place", place("length", F.col("seen") + F.col("earlier")))
+    kept = ["piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
+    return placed.select(F.col("key").cast(key_type).alias(key), *kept, "place.sequence_id", "place.offset")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,3 +53,9 @@ def test_unlearned_languages_are_rejected_and_known_ones_stay(spark):
         assert not model.classify(text)[2] and not model.classify(" ".join(text.split()[:5]))[2]
     found = identify_languages(docs.where(held_out), model)
     assert found.agg(F.avg(F.col("lang_accepted").cast("int"))).first()[0] >= 0.995
+
+
+def test_texts_are_classified_once_when_rows_are_filtered(spark, model, capsys):
+    docs = spark.createDataFrame([(1, "the other thing")], "doc_id int, text string")
+    identify_languages(docs, model).where("lang_accepted").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

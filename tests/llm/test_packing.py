@@ -77,3 +77,10 @@ def test_keys_stay_exact_beside_null_keys(spark):
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), FILE).count() == 0
+
+
+def test_token_ids_are_placed_without_going_through_python(spark, capsys):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    pack_documents(docs, FILE, keep_ids=True).explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "Python" in line or "InPandas" in line]
+    assert len(steps) == 1 and "ArrowEvalPython [place(length" in steps[0]
