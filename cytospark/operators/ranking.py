Medians: rank only the values near the middle (median_marker_per_sample)

Symptom: median_marker_per_sample sorted and stored every marker value, then read all of them twice more to pick one or two rows per sample and marker.
Evidence: over 1.2 million measurements it read 34.4 million rows, shuffled 312 MB and took 558 CPU seconds a GB; the sort of 16 million values was the slowest stage.
Fix: values are first counted in bins per sample and marker; only the rows of the bins that hold the middle are stored and ranked, and a bin of equal values needs no ranking.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 945 -> 469 s, shuffle 3.23 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.81 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 107 -> 168 MB; at 6 GB of input CPU 4343 -> 2811 s, shuffle 19.51 -> 12.98 GB, spill 0.00 -> 0.00 GB, read 20.85 -> 9.92 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 672 -> 705 MB; with hot keys, at 1 GB of input CPU 888 -> 524 s, shuffle 3.12 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 1.81 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 107 -> 134 MB.

@@ -15,8 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cytospark.functions.bins import magnitude_bin
 from cytospark.session import stored
 
+#: Bins per doubling of the values when looking for a median. They are wide, so that far fewer bins than values are counted.
+MEDIAN_BINS = 8
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Join on ``keys`` with null equal to null; the right side's key columns
@@ -76,23 +80,35 @@ def window_row_number(frame: DataFrame, by: list[str], order: list[Column], name
     return frame.withColumn(name, F.row_number().over(w).cast("bigint"))
 
 
+def _middle_bins(binned: DataFrame, by: list[str], value: str) -> DataFrame:
+    """The one or two bins that hold a group's middle rows: with the positions
+    ``_lower`` and ``_upper`` of these rows in the bin, the number ``n`` of the
+    group's rows, and the bin's least and greatest value."""
+    counts = binned.groupBy(*by, "_bin").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(value).alias("_least"), F.max(value).alias("_greatest")
+    )
+    group = Window.partitionBy(*by)
+    below = F.sum("_rows").over(group.orderBy("_bin")) - F.col("_rows")
+    placed = counts.withColumn("_below", below).withColumn("n", F.sum("_rows").over(group))
+    middles = placed.withColumns({"_lower": F.expr("(n + 1) div 2 - _below"), "_upper": F.expr("n div 2 + 1 - _below")})
+    return middles.filter("_upper >= 1 AND _lower <= _rows").drop("_rows", "_below")
+
+
 def exact_median(frame: DataFrame, by: list[str], value: str, partitions: int | None = None) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of
     the two middle values when the count is even. Null values are ignored.
 
-    The sorted rows are spread over many tasks (see ``group_row_number``).
-    The positions of the middle rows are found in the small pieces table, and
-    the rows are picked by their unique position, so no join or aggregate is
-    keyed by the group while all its rows are still present.
+    Values are first counted in bins, which tells in which bins a group's
+    middle rows lie. Only the rows of these bins are stored and numbered, spread
+    over many tasks (see ``group_row_number``). A bin whose values are all equal
+    is not numbered, so a value that fills half a group costs no more than others.
     """
-    vals = frame.filter(F.col(value).isNotNull()).select(*by, value)
-    tagged, pieces = _numbered_pieces(vals, by, [F.col(value).asc()], partitions)
-    totals = pieces.groupBy(*by).agg(F.sum("_n").alias("n"))
-    located = null_safe_join(pieces, totals, list(by))
-    targets = None
-    for middle in (F.floor((F.col("n") + 1) / 2), F.ceil((F.col("n") + 1) / 2)):
-        inside = (middle > F.col("_before")) & (middle <= F.col("_before") + F.col("_n"))
-        hit = located.filter(inside).select((F.col("_first") + middle - F.col("_before") - 1).alias("_pos"), "n")
-        targets = hit if targets is None else targets.unionByName(hit)
-    picked = tagged.join(targets.distinct(), "_pos")
-    return picked.groupBy(*by).agg(F.first("n").cast("bigint").alias("n"), F.avg(value).alias("median"))
+    keys = [*by, "_bin"]
+    binned = frame.filter(F.col(value).isNotNull()).select(*by, value, magnitude_bin(F.col(value), MEDIAN_BINS).alias("_bin"))
+    bins = stored(_middle_bins(binned, by, value), "median-bins")
+    mixed = bins.filter("_least < _greatest").select(*keys, "n", "_lower", "_upper")
+    near = stored(null_safe_join(binned, mixed, keys), "median-rows")
+    numbered = group_row_number(near, keys, [F.col(value).asc()], "_rank", partitions)
+    middle = numbered.filter("_rank BETWEEN _lower AND _upper").select(*by, value, "n")
+    equal = bins.filter("_least = _greatest").select(*by, F.col("_least").alias(value), "n")
+    return middle.unionByName(equal).groupBy(*by).agg(F.first("n").cast("bigint").alias("n"), F.avg(value).alias("median"))

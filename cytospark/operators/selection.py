@@ -12,18 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cytospark.functions.bins import magnitude_bin
 from cytospark.operators.ranking import group_row_number, null_safe_join
 from cytospark.session import stored
 
-BINS_PER_DOUBLING = 64
-
-
-def magnitude_bin(value: Column) -> Column:
-    """A bin number that never falls as ``value`` rises; NaN, the largest double, is in the last bin."""
-    size = F.floor((F.least(F.log2(F.abs(value)), F.lit(1100.0)) + F.lit(1100)) * F.lit(BINS_PER_DOUBLING)).cast("int") + F.lit(1)
-    signed = F.when(value > 0, size).when(value < 0, -size).otherwise(F.lit(0))
-    return F.when(F.isnan(value), F.lit(2**31 - 1)).otherwise(signed)
-
 
 def lowest_rows(frame: DataFrame, by: list[str], value: str, tie: str, most: Column) -> DataFrame:
     """The first ``most`` rows of each group, by ``value`` and then ``tie``.
