@@ -33,11 +33,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
     return left.join(renamed, cond).drop(*[f"_rk_{k}" for k in keys])
 
 
-def _numbered_pieces(frame: DataFrame, by: list[str], order: list[Column], partitions: int | None):
+def _numbered_pieces(frame: DataFrame, by: list[str], order: list[Column], partitions: int | None, size: str | None = None):
     """Rows range-partitioned and sorted on (by, order), tagged with their
     task and a position that increases in sorted order, and the per-(task,
     group) pieces: row count, first position, rows of the group in earlier
-    tasks. The tagged rows are stored in the shared folder and both results
+    tasks, and the rows of the whole group if ``size`` names a column for
+    them. The tagged rows are stored in the shared folder and both results
     read them from there: sorting anew could draw other range bounds, and the
     pieces would no longer fit the rows."""
     spark = frame.sparkSession
@@ -52,6 +53,8 @@ def _numbered_pieces(frame: DataFrame, by: list[str], order: list[Column], parti
     pieces = tagged.groupBy("_task", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(*by).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    if size:
+        pieces = pieces.withColumn(size, F.sum("_n").over(Window.partitionBy(*by)))
     return tagged, stored(pieces, "ranking-pieces")
 
 
@@ -61,14 +64,16 @@ def group_row_number(
     order: list[Column],
     name: str = "rank",
     partitions: int | None = None,
+    size: str | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based row number within each ``by`` group in
     ``order`` (ascending columns; ties beyond ``order`` are rows that are
-    interchangeable). The rows are shuffled and stored once. The pieces table
+    interchangeable), and ``size``, if given: the group's number of rows.
+    The rows are shuffled and stored once. The pieces table
     has about one row per task and group: it is broadcast while it is small, and
     beyond that joined by (task, group), so a large group stays spread over many tasks.
     """
-    tagged, pieces = _numbered_pieces(frame, by, order, partitions)
+    tagged, pieces = _numbered_pieces(frame, by, order, partitions, size)
     joined = null_safe_join(tagged, pieces.drop("_n"), ["_task", *by])
     ranked = joined.withColumn(name, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint"))
     return ranked.drop("_task", "_pos", "_first", "_before")

@@ -23,10 +23,11 @@ def numbered_blocks(measurements: DataFrame, block_events: int = BLOCK_EVENTS) -
 
     What is left over at a file's end joins the last full block, or is the only one.
     """
-    ranked = group_row_number(dedupe_measurements(measurements), ["source_file"], [F.col("line_no"), F.col("event_id")], "_row")
-    sizes = stored(ranked.groupBy("source_file").agg(F.floor(F.count("*") / block_events).alias("_blocks")), "file-blocks")
-    block = F.least(F.floor((F.col("_row") - 1) / block_events), F.greatest(F.col("_blocks") - 1, F.lit(0)))
-    return ranked.join(sizes, "source_file").withColumn("block", block).drop("_row", "_blocks")
+    events = dedupe_measurements(measurements).filter(F.col("source_file").isNotNull())
+    ranked = group_row_number(events, ["source_file"], [F.col("line_no"), F.col("event_id")], "_row", size="_events")
+    last = F.greatest(F.floor(F.col("_events") / block_events) - 1, F.lit(0))
+    block = F.least(F.floor((F.col("_row") - 1) / block_events), last)
+    return ranked.withColumn("block", block).drop("_row", "_events")
 
 
 def _finite(marker: str) -> Column:
@@ -66,7 +67,7 @@ def unstable_blocks(blocks: DataFrame, shift: float = SHIFT) -> DataFrame:
 def remove_unstable_acquisition(spark: SparkSession, folder: str, output: str | None = None, report: str | None = None) -> DataFrame:
     """Events of ``folder`` outside unstable blocks, written as a table to ``output``; the removed stretches go to ``report``."""
     measurements = tables.measurements(spark, folder)
-    blocks = stored(numbered_blocks(measurements), "event-blocks")
+    blocks = numbered_blocks(measurements)
     report, output = report or run_path(spark, "removed-stretches"), output or run_path(spark, "stable-events")
     found = unstable_blocks(blocks)
     found.write.mode("overwrite").parquet(report)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cytospark.operators.clustering import draw_key
-from cytospark.plans.acquisition import numbered_blocks, unstable_blocks
+from cytospark.plans import acquisition
+from cytospark.plans.acquisition import numbered_blocks, remove_unstable_acquisition, unstable_blocks
 from cytospark.plans.events import listed_names
 from cytospark.plans.populations import match_clusters
 from cytospark.plans.projection import main_directions, project_points, scaled_points
@@ -40,6 +41,24 @@ def test_a_shifted_stretch_is_found_with_its_lines_and_markers(spark):
     assert [tuple(r) for r in unstable_blocks(blocks).collect()] == [("a.csv", 3, 302, 401, [MARKERS[2]])]
 
 
+def test_unstable_stretches_are_removed_and_events_stored_once(spark, tmp_path, monkeypatch):
+    values = np.random.default_rng(3).normal(100, 20, (1260, len(MARKERS)))
+    values[300:400, 2] += 500
+    files = {i: "b.csv" if i < 1230 else None for i in range(1170, 1260)}  # a.csv ends with 70 events over, b.csv has 60
+    df = _events(spark, values, files)
+    df.union(df).write.parquet(str(tmp_path / "measurements.parquet"))
+    kept, store = [], acquisition.stored
+    monkeypatch.setattr(acquisition, "stored", lambda frame, job: kept.append(frame.count()) or store(frame, job))
+    report = str(tmp_path / "report")
+    stable = remove_unstable_acquisition(spark, str(tmp_path), str(tmp_path / "stable"), report)
+    assert stable.columns == df.columns
+    assert sorted(r.event_id for r in stable.collect()) == [i for i in range(1230) if not 300 <= i < 400]
+    assert [tuple(r) for r in spark.read.parquet(report).collect()] == [("a.csv", 3, 302, 401, [MARKERS[2]])]
+    blocks = {(r.source_file, r.block): r["count"] for r in numbered_blocks(df).groupBy("source_file", "block").count().collect()}
+    assert blocks == {("a.csv", b): 100 for b in range(10)} | {("a.csv", 10): 170, ("b.csv", 0): 60}
+    assert max(kept) == 2  # only what is known of each file; the ranking has stored the events
+
+
 def test_the_plane_equals_a_plain_decomposition(spark):
     rng = np.random.default_rng(2)
     values = rng.normal(0, 1, (400, 4)) * [900, 300, 50, 10] @ rng.normal(0, 1, (4, len(MARKERS)))
