Cluster medians: narrower bins, so that fewer rows are ranked (cluster_marker_medians)

Symptom: cluster_marker_medians stored one in thirteen of all marker values and read them four more times to find the medians.
Evidence: over 1.2 million measurements it read 7.24 million rows and took 208 CPU seconds a GB; 1.2 million values lay in the bins around the medians, since a cluster's values lie close together.
Fix: clusters are few and large, so their values are now counted in narrow bins, about one percent wide, and 0.15 million values are left to rank.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 958 -> 342 s, shuffle 2.38 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.70 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 101 -> 36 MB; at 6 GB of input CPU 4993 -> 1068 s, shuffle 13.78 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 17.26 -> 9.41 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 436 -> 36 MB; with hot keys, at 1 GB of input CPU 976 -> 417 s, shuffle 2.38 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.71 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 101 -> 36 MB.

@@ -99,7 +99,7 @@ def _middle_bins(binned: DataFrame, by: list[str], value: str) -> DataFrame:
     return middles.filter("_upper >= 1 AND _lower <= _rows").drop("_rows", "_below")
 
 
-def exact_median(frame: DataFrame, by: list[str], value: str, partitions: int | None = None) -> DataFrame:
+def exact_median(frame: DataFrame, by: list[str], value: str, partitions: int | None = None, bins: int = MEDIAN_BINS) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of
     the two middle values when the count is even. Null values are ignored.
 
@@ -107,13 +107,15 @@ def exact_median(frame: DataFrame, by: list[str], value: str, partitions: int |
     middle rows lie. Only the rows of these bins are stored and numbered, spread
     over many tasks (see ``group_row_number``). A bin whose values are all equal
     is not numbered, so a value that fills half a group costs no more than others.
+    ``bins`` is the number of bins per doubling of the values: with more of them
+    fewer rows are numbered, but more bins are counted for each group.
     """
     keys = [*by, "_bin"]
-    binned = frame.filter(F.col(value).isNotNull()).select(*by, value, magnitude_bin(F.col(value), MEDIAN_BINS).alias("_bin"))
-    bins = stored(_middle_bins(binned, by, value), "median-bins")
-    mixed = bins.filter("_least < _greatest").select(*keys, "n", "_lower", "_upper")
+    binned = frame.filter(F.col(value).isNotNull()).select(*by, value, magnitude_bin(F.col(value), bins).alias("_bin"))
+    middle_bins = stored(_middle_bins(binned, by, value), "median-bins")
+    mixed = middle_bins.filter("_least < _greatest").select(*keys, "n", "_lower", "_upper")
     near = stored(null_safe_join(binned, mixed, keys), "median-rows")
     numbered = group_row_number(near, keys, [F.col(value).asc()], "_rank", partitions)
     middle = numbered.filter("_rank BETWEEN _lower AND _upper").select(*by, value, "n")
-    equal = bins.filter("_least = _greatest").select(*by, F.col("_least").alias(value), "n")
+    equal = middle_bins.filter("_least = _greatest").select(*by, F.col("_least").alias(value), "n")
     return middle.unionByName(equal).groupBy(*by).agg(F.first("n").cast("bigint").alias("n"), F.avg(value).alias("median"))

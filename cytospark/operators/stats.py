@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytospark.operators.ranking import exact_median
+from cytospark.operators.ranking import MEDIAN_BINS, exact_median
 from cytospark.schema import MARKERS
 
 
@@ -62,10 +62,12 @@ def melt_markers(frame: DataFrame, keys: list[str]) -> DataFrame:
     return frame.select(*keys, F.inline(F.array(*entries))).filter(F.col("value").isNotNull())
 
 
-def marker_medians(frame: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact median per group and marker, spread over many tasks per group."""
+def marker_medians(frame: DataFrame, keys: list[str], bins: int = MEDIAN_BINS) -> DataFrame:
+    """Exact median per group and marker, spread over many tasks per group.
+
+    More ``bins`` suit few groups of many rows (see ``exact_median``)."""
     long = melt_markers(frame, keys)
-    return exact_median(long, [*keys, "marker"], "value")
+    return exact_median(long, [*keys, "marker"], "value", bins=bins)
 
 
 def marker_histogram(frame: DataFrame, cofactor: float = 150.0, width: float = 0.25) -> DataFrame:

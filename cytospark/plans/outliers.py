@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cytospark.functions.bins import BINS_PER_DOUBLING
 from cytospark.functions.distance import MAX_DISTANCE
 from cytospark.operators import clustering as km
 from cytospark.operators import outliers as ol
@@ -206,9 +207,11 @@ def cluster_abundance_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_marker_medians(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact median of every marker per cluster of a saved model."""
+    """Exact median of every marker per cluster of a saved model.
+
+    Clusters are few and large, so narrow bins are cheap and leave few rows to rank."""
     assigned = _assigned_with(spark, folder, MARKERS)
-    return stats.marker_medians(assigned, ["cluster_id"]).select("cluster_id", "marker", "n", "median")
+    return stats.marker_medians(assigned, ["cluster_id"], bins=BINS_PER_DOUBLING).select("cluster_id", "marker", "n", "median")
 
 
 def approx_cluster_marker_medians(spark: SparkSession, folder: str) -> DataFrame:

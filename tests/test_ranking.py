@@ -57,6 +57,16 @@ def test_exact_median_takes_the_middle_of_the_sorted_rows(spark, values):
     assert {g: repr(x) for g, x in got.items()} == {g: repr((n, m + 0.0)) for g, (n, m) in expected.items()}
 
 
+def test_cluster_medians_number_few_rows(spark, sf001, monkeypatch):
+    from cytospark.plans import outliers
+
+    numbered = []
+    number = ranking._numbered_pieces
+    monkeypatch.setattr(ranking, "_numbered_pieces", lambda frame, *a: numbered.append(frame.count()) or number(frame, *a))
+    medians = outliers.cluster_marker_medians(spark, sf001).collect()
+    assert len(medians) > 100 and numbered[0] < sum(r.n for r in medians) / 40
+
+
 def test_only_rows_near_the_middle_are_numbered_for_a_median(spark, monkeypatch):
     numbered = []
     number = ranking._numbered_pieces
